@@ -1,0 +1,28 @@
+"""Attach parent attributes to child rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def denormalize_join(
+    child: DataFrame,
+    parent: DataFrame,
+    key: str,
+    parent_columns: Sequence[str],
+    how: str = "inner",
+    renames: dict[str, str] | None = None,
+) -> DataFrame:
+    """Child rows with the chosen parent columns, keeping one copy of ``key``.
+
+    Keys match on equality, so NULL keys never match. ``how`` is ``inner``
+    (children without a parent drop out) or ``left`` (they get NULLs).
+    Spark picks broadcast or sort-merge from the sides' sizes at run time.
+    """
+    renames = renames or {}
+    p = parent.select(F.col(key).alias("__parent_key"), *[F.col(c).alias(renames.get(c, c)) for c in parent_columns])
+    joined = child.join(p, child[key] == p["__parent_key"], how)
+    return joined.drop("__parent_key")
