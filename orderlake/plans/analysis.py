@@ -56,14 +56,14 @@ def run_top_color_by_year(spark: SparkSession, source_dir: str, store: TableStor
     """Compute and replace ``analysis_top_color_by_year``; return the table."""
     m = SalesModel.from_dir(spark, source_dir)
     out = top_color_by_year(m.publish_orders, m.publish_product)
-    return _replace(spark, store, S.TOP_COLOR, out)
+    return _replace(store or TableStore.for_source(spark, source_dir), S.TOP_COLOR, out)
 
 
 def run_avg_leadtime_by_category(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Compute and replace ``analysis_avg_leadtime_by_category``; return the table."""
     m = SalesModel.from_dir(spark, source_dir)
     out = avg_leadtime_by_category(m.publish_orders, m.publish_product)
-    return _replace(spark, store, S.AVG_LEADTIME, out)
+    return _replace(store or TableStore.for_source(spark, source_dir), S.AVG_LEADTIME, out)
 
 
 def top_color_by_year_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +72,6 @@ def top_color_by_year_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_color_by_year(m.publish_orders, m.publish_product)
 
 
-def _replace(spark: SparkSession, store: TableStore | None, name: str, df: DataFrame) -> DataFrame:
-    store = store or TableStore(spark)
+def _replace(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     store.write(name, df)
     return store.read(name)

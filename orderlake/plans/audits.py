@@ -255,14 +255,14 @@ def run_primary_key_violations(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_orphan_order_lines(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write orphan lines to the ``quarantine_orphan_order_lines`` table and return it."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     store.write("quarantine_orphan_order_lines", orphan_order_lines(read_feeds(spark, source_dir)))
     return store.read("quarantine_orphan_order_lines")
 
 
 def run_cast_failure_quarantine(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write rejected values to the ``quarantine_cast_failures`` table and return it."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     store.write("quarantine_cast_failures", cast_failure_quarantine(read_feeds(spark, source_dir)))
     return store.read("quarantine_cast_failures")
 

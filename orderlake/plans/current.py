@@ -57,3 +57,35 @@ def sales_lines(current_lines: DataFrame, current_headers: DataFrame, publish_pr
     p = publish_product.select(F.col("ProductID").alias("__pid"), "Color", "ProductCategoryName")
     out = out.join(p, out["ProductID"] == p["__pid"], "left")
     return out.select(*SALES_LINE_COLUMNS)
+
+
+def _merge_current(spark, source_dir: str, target, table: str, incoming: DataFrame, key: str, columns) -> DataFrame:
+    from orderlake.sources.tables import TableStore
+
+    target = target or TableStore.for_source(spark, source_dir)
+    combined = incoming
+    if target.exists(table):
+        combined = target.read(table).unionByName(incoming)
+    merged = _latest_per_key(combined, key, columns)
+    target.replace_with_reading(table, merged)
+    return target.read(table)
+
+
+def run_current_order_headers(spark, source_dir: str, target=None) -> DataFrame:
+    """Upsert the header feed into ``store_current_order_headers`` and return it.
+
+    The stored rows and the incoming typed rows compete under the same
+    latest-load rule, so a rerun on the same input changes nothing.
+    """
+    from orderlake.sources.feeds import read_feeds
+
+    incoming = typed_header(read_feeds(spark, source_dir).header, LANDING)
+    return _merge_current(spark, source_dir, target, "store_current_order_headers", incoming, "SalesOrderID", S.HEADER_COLUMNS)
+
+
+def run_current_order_lines(spark, source_dir: str, target=None) -> DataFrame:
+    """Upsert the line feed into ``store_current_order_lines`` and return it."""
+    from orderlake.sources.feeds import read_feeds
+
+    incoming = typed_detail(read_feeds(spark, source_dir).detail, LANDING)
+    return _merge_current(spark, source_dir, target, "store_current_order_lines", incoming, "SalesOrderDetailID", S.DETAIL_COLUMNS)

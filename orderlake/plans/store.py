@@ -60,3 +60,22 @@ def store_sales_order_header(header_feed: DataFrame) -> DataFrame:
 def store_sales_order_detail(detail_feed: DataFrame) -> DataFrame:
     """Typed order lines, one per feed row, repeats kept."""
     return typed_detail(detail_feed)
+
+
+def run_store_products(spark, source_dir: str):
+    """Typed, de-duplicated products from the products feed under ``source_dir``."""
+    from orderlake.sources.feeds import read_feeds
+
+    return store_products(read_feeds(spark, source_dir).products)
+
+
+def run_store_sales_order_header(spark, source_dir: str):
+    from orderlake.sources.feeds import read_feeds
+
+    return store_sales_order_header(read_feeds(spark, source_dir).header)
+
+
+def run_store_sales_order_detail(spark, source_dir: str):
+    from orderlake.sources.feeds import read_feeds
+
+    return store_sales_order_detail(read_feeds(spark, source_dir).detail)

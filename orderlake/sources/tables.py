@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,16 @@ class TableStore:
         self.fmt = fmt
         self.run_id = uuid.uuid4().hex
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source: str, root: str | None = None, prefix: str = "sales") -> "TableStore":
+        """A namespace of its own for the tables derived from one source.
+
+        Stateful tables (merges, histories, ingest logs) then never mix rows
+        of different inputs.
+        """
+        tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+        return cls(spark, root=root, namespace=f"{prefix}_{tag}")
+
     @property
     def base(self) -> str:
         return f"{self.root}/{self.namespace}.db"
@@ -59,6 +70,17 @@ class TableStore:
         self._log(name, fingerprint, "done", n)
         return n
 
+    def replace_with_reading(self, name: str, df: DataFrame, fingerprint: str = "") -> int:
+        """Replace table ``name`` with ``df`` when ``df`` reads that same table.
+
+        Spark cannot overwrite a path its own plan reads, so the result is
+        first written to a staging folder under the namespace and the table
+        is then replaced from there.
+        """
+        staged = f"{self.base}/_staging/{name}/{self.run_id}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).save(staged)
+        return self.write(name, self.spark.read.format(self.fmt).load(staged), fingerprint)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to table ``name``, creating it on first use."""
         self.ensure_namespace()
