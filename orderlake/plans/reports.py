@@ -393,3 +393,25 @@ def run_approx_distinct_customers_by_year_category(spark: SparkSession, source_d
 
 def run_approx_leadtime_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_leadtime_quantiles_by_category(_lines(spark, source_dir))
+
+
+def approx_heavy_hitter_products(current_lines: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Products with at least ``share`` of all units sold, from one summary pass.
+
+    Misra–Gries estimates are at most total/(k+1) low, so keeping estimates
+    of at least ``share − 1/(k+1)`` of the total returns every product at or
+    above ``share`` and none far below it.
+    """
+    from orderlake.operators.sketches import misra_gries
+
+    sold = current_lines.where(F.col("ProductID").isNotNull() & (F.col("OrderQty") > 0))
+    total = sold.agg(F.sum("OrderQty").cast("bigint").alias("__total"))
+    est = misra_gries(sold, "ProductID", "OrderQty", k).crossJoin(F.broadcast(total))
+    slack = 1.0 / (k + 1)
+    return est.where(F.col("est") >= (share - slack) * F.col("__total")).select(
+        F.col("item").alias("ProductID"), F.col("est").alias("est_units"), (F.col("est") / F.col("__total")).cast("double").alias("est_share")
+    )
+
+
+def run_approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_heavy_hitter_products(SalesModel.from_dir(spark, source_dir).current_order_lines)
