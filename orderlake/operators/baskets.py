@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.sources.tables import checkpoint_dir
+
 
 def basket_items(lines: DataFrame, basket: str = "SalesOrderID", item: str = "ProductID") -> DataFrame:
     """Distinct (basket, item) rows with non-NULL items."""
@@ -46,7 +48,7 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_i
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
         edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
     ).distinct()
-    can_cut = spark.sparkContext.getCheckpointDir() is not None
+    can_cut = checkpoint_dir(spark) is not None
     both = both.checkpoint() if can_cut else both.cache()
     labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
     for _ in range(max_iterations):

@@ -22,7 +22,7 @@ from orderlake.plans.publish import publish_product
 from orderlake.plans.store import store_products, typed_detail, typed_header
 from orderlake.sources.contract import file_contract_report
 from orderlake.sources.feeds import Feeds, read_feeds
-from orderlake.sources.tables import TableStore
+from orderlake.sources.tables import TableStore, checkpoint_dir
 
 FILE_LOG = "ingest_file_log"
 _LOG_SCHEMA = "file_id bigint, dataset string, passes boolean, n_rows bigint, done_at timestamp"
@@ -51,7 +51,7 @@ def ingest_new_files(spark: SparkSession, feeds: Feeds, target: TableStore, max_
         report = report.join(target.read(FILE_LOG).select(F.col("file_id").alias("__done")), F.col("file_id") == F.col("__done"), "left_anti")
     if max_files is not None:
         report = report.orderBy("landed_at", "file_id").limit(max_files)
-    batch = report.select("file_id", "dataset", "passes").checkpoint() if spark.sparkContext.getCheckpointDir() else report.select("file_id", "dataset", "passes").cache()
+    batch = report.select("file_id", "dataset", "passes").checkpoint() if checkpoint_dir(spark) else report.select("file_id", "dataset", "passes").cache()
     if batch.limit(1).count() == 0:
         return 0
     counts = []
@@ -117,7 +117,7 @@ def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, unt
             cond = cond & (F.col(S.LOADED_AT) <= F.lit(until))
         return df.where(cond)
 
-    ckpt = spark.sparkContext.getCheckpointDir() is not None
+    ckpt = checkpoint_dir(spark) is not None
 
     def pin(df: DataFrame) -> DataFrame:
         return df.checkpoint() if ckpt else df.cache()

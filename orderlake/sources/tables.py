@@ -13,6 +13,19 @@ _LOG = "_refresh_log"
 _LOG_SCHEMA = "table_name string, run_id string, fingerprint string, state string, row_count bigint, at timestamp"
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, applied to the SparkContext if only configured."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return None
+
+
 class TableStore:
     """Tables under ``{root}/{namespace}.db``, registered in the session catalog.
 
