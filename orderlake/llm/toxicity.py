@@ -21,6 +21,8 @@ from orderlake.llm.textbytes import IS_SPACE, LOWER, text_slices, word_bounds
 LANDMARKS = 64
 #: The classifier is fitted on so many labelled rows of each class at most.
 SAMPLE_ROWS = 4000
+#: A landmark is commoner in toxic texts by more standard errors than this.
+LEAST_LEAN = 4.0
 #: A word less similar to every landmark than this counts as unlike them all.
 LEAST_SIMILARITY = 0.35
 #: Places of the second and third letter after the first, and the discount for skipped characters.
@@ -67,7 +69,7 @@ class ToxicityModel:
 
 
 def similarities(column: pa.Array, by_landmark: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """For each text and landmark, the similarity (0 to 1) of the text's most similar word."""
+    """For each text and landmark, the squared kernel (0 to 1) of the text's most similar word."""
     out = np.zeros((len(column), by_landmark.shape[1]), np.float32)
     for row, data, offsets in text_slices(column):
         starts, ends, rows = word_bounds(~IS_SPACE[data], offsets)
@@ -97,11 +99,11 @@ def similarities(column: pa.Array, by_landmark: np.ndarray, most: np.ndarray) ->
             np.add.at(kernel, of[of >= 0], weight * by_landmark[code[of >= 0]])
         kernel /= length[near, None]
         kernel[kernel < LEAST_SIMILARITY] = 0
-        np.maximum.at(out, row + rows[near], np.minimum(kernel, 1))
+        np.maximum.at(out, row + rows[near], np.minimum(kernel, 1) ** 2)
     return out
 
 
-def _fit_svm(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-3, steps: int = 500) -> tuple[np.ndarray, float]:
+def _fit_svm(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-2, steps: int = 500) -> tuple[np.ndarray, float]:
     """Squared-hinge linear SVM by accelerated gradient; both classes weigh the same."""
     x = np.column_stack([features, np.ones(len(features))])
     y = np.where(toxic, 1.0, -1.0)
@@ -128,9 +130,10 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     if len(sizes) < 2:
         return ToxicityModel([], np.zeros(0), -1.0)
     words = sample.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[^\x20\x09-\x0D]{4,24}"), F.lit(0)))).alias("word"))
-    share = lambda c, n: F.count_if(c) / n
-    more = share(F.col("toxic"), sizes[True]) - 2 * share(~F.col("toxic"), sizes[False])
-    telling = [r["word"] for r in words.groupBy("word").agg(more.alias("more")).where("more > 0").orderBy(F.desc("more"), "word").limit(16 * LANDMARKS).collect()]
+    bad, good = F.count_if("toxic") / sizes[True], F.count_if(~F.col("toxic")) / sizes[False]
+    chance = F.sqrt(F.count("*") / sum(sizes.values()) * (1 / sizes[True] + 1 / sizes[False]))
+    lean = words.groupBy("word").agg(((bad - good) / chance).alias("lean"), (bad > 3 * good).alias("mostly"))
+    telling = [r["word"] for r in lean.where(f"mostly and lean > {LEAST_LEAN}").orderBy(F.desc("lean"), "word").limit(16 * LANDMARKS).collect()]
     landmarks: list[str] = []
     vectors = np.zeros((0, 1 << 15))
     for word in telling:
@@ -143,8 +146,8 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     features = F.arrow_udf(lambda column: pa.array(list(similarities(column, by_landmark, most)), pa.list_(pa.float32())), "array<float>")
     seen = sample.select(features("text").alias("x"), "toxic").toPandas()
     sample.unpersist()
-    values, axes = np.linalg.eigh(vectors @ vectors.T)
-    keep = values > 1e-6
+    values, axes = np.linalg.eigh((vectors @ vectors.T) ** 2)
+    keep = values > 1e-3
     whiten = axes[:, keep] / np.sqrt(values[keep])
     weights, bias = _fit_svm(np.stack(seen["x"].to_list()).astype(float) @ whiten, seen["toxic"].to_numpy(bool))
     return ToxicityModel(landmarks, whiten @ weights, bias)
