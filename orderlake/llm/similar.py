@@ -4,9 +4,8 @@ Documents link when their shingle sets have a Jaccard similarity of at least
 75 %. In one order of all shingles, two such documents share at least ``m``
 shingles within prefixes that are ``m`` longer than a quarter of each set. So
 a document whose prefix shares fewer with all others has no partner. Those
-left are first compared with the most typical document they share shingles
-with; then only documents of different components that still share enough
-shingles are compared, with prefixes lengthened as long as that is cheaper
+left are clustered by the rarest shingles that they share, and each cluster is
+joined block by block, with prefixes lengthened as long as that is cheaper
 than checking the candidates at hand.
 """
 
@@ -119,37 +118,37 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
-def _check_pairs(left: pd.Series, right: pd.Series) -> pd.Series:
-    read = lambda x: np.frombuffer(x, np.uint64)
-    return pd.Series([_similar(read(a), read(b)) for a, b in zip(left, right, strict=True)], dtype=bool)
-
-
 def _join_block(frame: pd.DataFrame) -> pd.DataFrame:
-    """Links between the asking and the answering sets of one block, by adaptive multi-match prefixes."""
-    asked = frame[~frame["asks"]]
-    sets = [np.frombuffer(x, np.uint64) for x in asked["shingles"]]
+    """Links from the asking to the answering sets of one block, by adaptive multi-match prefixes."""
+    answering = frame[~frame["asks"]]
+    if len(answering) in (0, len(frame)):
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    sets = [np.frombuffer(x, np.uint64) for x in answering["shingles"]]
     sizes = np.array([len(s) for s in sets])
     shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(shingles, kind="stable")
-    shingles, owner, bodies = shingles[order], owner[order], asked["body"].to_numpy()
+    shingles, owner, bodies = shingles[order], owner[order], answering["body"].to_numpy()
     links = []
     for body, payload in zip(frame["body"][frame["asks"]], frame["shingles"][frame["asks"]], strict=True):
         mine = np.frombuffer(payload, np.uint64)
-        low, high = np.searchsorted(shingles, mine, "left"), np.searchsorted(shingles, mine, "right")
-        rare = np.argsort(high - low, kind="stable")
-        low, high = low[rare], high[rare]
+        low = np.searchsorted(shingles, mine, "left")
+        found = np.searchsorted(shingles, mine, "right") - low
+        rare = np.argsort(found, kind="stable")
+        low, found = low[rare], found[rare]
+        cost = np.concatenate([[0], np.cumsum(found)])
+        fits = (sizes * 100 >= len(mine) * PERCENT) & (len(mine) * 100 >= sizes * PERCENT)
         counts, done, matches = np.zeros(len(sets), np.int64), 0, 1
         while True:
             until = min(len(mine), len(mine) - _overlap(len(mine)) + matches)
-            for a, b in zip(low[done:until], high[done:until], strict=True):
-                counts[owner[a:b]] += 1
+            shift = np.repeat(low[done:until] - (cost[done:until] - cost[done]), found[done:until])
+            counts += np.bincount(owner[shift + np.arange(len(shift))], minlength=len(sets))
             done = until
-            near = np.flatnonzero((counts >= matches) & (sizes * 100 >= len(mine) * PERCENT) & (len(mine) * 100 >= sizes * PERCENT))
-            # Lengthen the prefix while its next shingles cost less than checking the candidates.
-            step = max(1, matches)
-            if until == len(mine) or (high - low)[until : until + step].sum() > len(near) * len(mine):
+            near = np.flatnonzero(fits & (counts >= matches))
+            # Lengthen the prefix while its next shingles cost less than checking the candidates at hand.
+            longer = min(len(mine), done + matches)
+            if done == len(mine) or cost[longer] - cost[done] >= len(near) * len(mine):
                 break
-            matches += step
+            matches += longer - done
         if done == len(mine):  # all shingles are counted, so the counts are the overlaps
             near = near[100 * counts[near] >= PERCENT * (len(mine) + sizes[near] - counts[near])]
         else:
@@ -158,48 +157,44 @@ def _join_block(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
 
-def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    parts = connected_components(links, "a", "b", durable).select(F.col("node").alias("body"), "component")
-    return rows.join(parts, "body", "left").withColumn("component", F.coalesce("component", "body"))
+def _candidates(sets: DataFrame) -> DataFrame:
+    """(body, cluster): sets that share a shingle in their rarest-first prefixes are in one cluster."""
+    exploded = sets.select("body", "n", F.explode(F.arrow_udf(_as_numbers, "array<long>")("shingles")).alias("shingle"))
+    common = exploded.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
+    mine = Window.partitionBy("body")
+    placed = common.withColumn("shared", F.count("*").over(mine)).withColumn("place", F.row_number().over(mine.orderBy("df", "shingle")))
+    # Shingles that no other set has come first in the prefix.
+    overlap = F.expr(f"(n * {PERCENT} + 99) div 100")
+    rows = durable(placed.where((F.col("shared") >= overlap) & (F.col("place") <= F.col("shared") - overlap + 1)).select("shingle", "body"))
+    heads = rows.groupBy("shingle").agg(F.min("body").alias("head"), F.max("body").alias("last")).where("head < last")
+    edges = rows.join(heads, "shingle").select("body", "head").distinct()
+    return connected_components(edges, "body", "head", durable).select(F.col("node").alias("body"), F.col("component").alias("cluster"))
+
+
+def _as_numbers(column: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(x, np.int64) for x in column.to_pylist()], pa.list_(pa.int64()))
 
 
 def _links(docs: DataFrame, text: str) -> DataFrame:
-    """Links (a, b) between sets; every two similar sets are joined by a path of them."""
-    token = Window.partitionBy("shingle")
+    """Links (a, b) between all sets that are similar."""
+    shingle = Window.partitionBy("shingle")
     prefixes = docs.select(text).mapInArrow(_prefixes, "shingle long, body long, n int")
-    shared = durable(prefixes.withColumn("least", F.min("body").over(token)).withColumn("most", F.max("body").over(token)).where("least != most").select("shingle", "body", "n").distinct())
-    support = shared.groupBy("body", "n").agg(F.count("*").alias("support"))
-    enough = F.expr(f"1 + (n * {PERCENT} + 99) div 100 * {MORE_MATCHES} div 100")
-    hopeful = durable(support.where(F.col("support") >= enough).withColumn("typical", F.col("support") / F.col("n")))
-    sets = durable(_sets_of(docs, text, hopeful.select("body")))
-    rows = durable(shared.join(hopeful.select("body", "typical"), "body"))
-    # Compare each document with the most typical one it shares most shingles with.
-    heads = rows.groupBy("shingle").agg(F.max(F.struct("typical", "body"))["body"].alias("head"))
-    first = rows.join(heads, "shingle").where("body != head").groupBy("body", "head").agg(F.count("*").alias("common"))
-    first = first.groupBy("body").agg(F.max(F.struct("common", "head"))["head"].alias("head"))
-    heads = sets.select(F.col("body").alias("head"), F.col("shingles").alias("other"))
-    tried = first.join(sets, "body").join(heads, "head")
-    links = durable(tried.where(F.pandas_udf(_check_pairs, "boolean")("shingles", "other")).select(F.col("body").alias("a"), F.col("head").alias("b")))
-    # What is left lies between components that share enough shingles.
-    placed = durable(_with_component(sets.select("body", "n"), links))
-    parts = placed.groupBy("component").agg(F.count("*").alias("members"), F.min("n").alias("least_n"))
-    seen = rows.join(placed.select("body", "component"), "body").select("shingle", "component").distinct()
-    sides = seen.join(parts, "component")
-    host = F.struct("members", "component", "least_n")
-    ranked = sides.select("shingle", host.alias("part"))
-    pairs = ranked.join(ranked.withColumnRenamed("part", "guest"), "shingle").where("guest < part").groupBy("part", "guest").agg(F.count("*").alias("common"))
-    least = F.least("part.least_n", "guest.least_n")
-    pairs = pairs.where(F.col("common") >= 1 + F.floor(least * MORE_MATCHES / 100)).select(F.col("part.component").alias("host"), F.col("part.members").alias("members"), F.col("guest.component").alias("component"))
-    pairs = durable(pairs)
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("long")
-    guests = pairs.join(placed, "component").select("host", "members", "body")
-    loads = guests.groupBy("host", "members").agg(F.count("*").alias("guests"))
-    hash_of = F.xxhash64("body")
-    asking = guests.join(loads, ["host", "members"]).select("host", "body", F.pmod(hash_of, blocks("guests")).alias("guest_block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks("members") - 1)).alias("host_block"), F.lit(True).alias("asks"))
-    answering = placed.withColumnRenamed("component", "host").join(loads, "host").select("host", "body", F.pmod(hash_of, blocks("members")).alias("host_block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks("guests") - 1)).alias("guest_block"), F.lit(False).alias("asks"))
-    compared = asking.unionByName(answering).join(sets.select("body", "shingles"), "body")
-    more = compared.groupBy("host", "host_block", "guest_block").applyInPandas(lambda frame: _join_block(frame) if frame["asks"].nunique() == 2 else pd.DataFrame({"a": [], "b": []}, dtype="int64"), "a long, b long")
-    return durable(links.unionByName(more))
+    shared = prefixes.withColumn("least", F.min("body").over(shingle)).withColumn("most", F.max("body").over(shingle)).where("least != most")
+    support = shared.groupBy("body", "n").agg(F.count_distinct("shingle").alias("support"))
+    hopeful = durable(support.where(F.col("support") >= F.expr(f"1 + (n * {PERCENT} + 99) div 100 * {MORE_MATCHES} div 100")).select("body"))
+    sets = durable(_sets_of(docs, text, hopeful))
+    members = durable(_candidates(sets))
+    # Each pair of a cluster's blocks is one task's work.
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("long").alias("blocks")).where("cluster is not null")
+    placed = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("body"), F.col("blocks"))).join(sets.select("body", "shingles"), "body")
+    asking = placed.select("cluster", "body", "shingles", F.col("block").alias("low"), F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("high"), F.lit(True).alias("asks"))
+    answering = placed.select("cluster", "body", "shingles", F.explode(F.sequence(F.lit(0).cast("long"), F.col("block"))).alias("low"), F.col("block").alias("high"), F.lit(False).alias("asks"))
+    return durable(asking.unionByName(answering).groupBy("cluster", "low", "high").applyInPandas(_join_block, "a long, b long"))
+
+
+def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
+    parts = connected_components(links, "a", "b", durable).select(F.col("node").alias("body"), "component")
+    return rows.join(parts, "body", "left").withColumn("component", F.coalesce("component", "body"))
 
 
 def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
