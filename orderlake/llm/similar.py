@@ -119,7 +119,11 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _join_block(frame: pd.DataFrame) -> pd.DataFrame:
-    """Links from the asking to the answering sets of one block, by adaptive multi-match prefixes."""
+    """Links that join all similar asking and answering sets of one block, by adaptive multi-match prefixes.
+
+    Of the links found only those that connect something new are returned, so
+    a large group of near copies gives no more links than it has sets.
+    """
     answering = frame[~frame["asks"]]
     if len(answering) in (0, len(frame)):
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -128,7 +132,13 @@ def _join_block(frame: pd.DataFrame) -> pd.DataFrame:
     shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(shingles, kind="stable")
     shingles, owner, bodies = shingles[order], owner[order], answering["body"].to_numpy()
-    links = []
+    links, above = [], {body: body for body in frame["body"]}
+
+    def group(body: int) -> int:
+        while above[body] != body:
+            above[body] = body = above[above[body]]
+        return body
+
     for body, payload in zip(frame["body"][frame["asks"]], frame["shingles"][frame["asks"]], strict=True):
         mine = np.frombuffer(payload, np.uint64)
         low = np.searchsorted(shingles, mine, "left")
@@ -153,7 +163,10 @@ def _join_block(frame: pd.DataFrame) -> pd.DataFrame:
             near = near[100 * counts[near] >= PERCENT * (len(mine) + sizes[near] - counts[near])]
         else:
             near = np.array([k for k in near if _similar(mine, sets[k])], np.int64)
-        links += [(body, other) for other in bodies[near] if other != body]
+        for other in bodies[near]:
+            if (there := group(other)) != (here := group(body)):
+                above[there] = here
+                links.append((body, other))
     return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
 
@@ -176,7 +189,7 @@ def _as_numbers(column: pa.Array) -> pa.Array:
 
 
 def _links(docs: DataFrame, text: str) -> DataFrame:
-    """Links (a, b) between all sets that are similar."""
+    """Links (a, b) between similar sets; every two similar sets are joined by a path of them."""
     shingle = Window.partitionBy("shingle")
     prefixes = docs.select(text).mapInArrow(_prefixes, "shingle long, body long, n int")
     shared = prefixes.withColumn("least", F.min("body").over(shingle)).withColumn("most", F.max("body").over(shingle)).where("least != most")
