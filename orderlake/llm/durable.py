@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame
 
 
 def durable(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and reread from the folder in ``spark.checkpoint.dir``.
+    """``frame`` computed once and reread, as compressed Parquet, from the folder in ``spark.checkpoint.dir``.
 
-    Only a session without that setting gets a folder of its own.
+    Only a session without that setting gets a folder of its own. What is
+    written stays there, as other results may still read it; let the storage
+    expire it like Spark's own checkpoints.
     """
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
+    folder = f"{shared.rstrip('/')}/step-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -14,7 +14,6 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,6 +126,37 @@ def repeated_starts(texts: list[bytes], at: list[int], length: int) -> Iterator[
         yield from merge(stack[-1][0])
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each (gram, low, high), which come sorted and may run over several batches."""
+    open_rows: list[pa.RecordBatch] = []
+    before = None
+    for batch in batches:
+        keys = np.column_stack([batch.column(k).to_numpy() for k in range(3)])
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+            key = tuple(keys[a])
+            if before is not None and key != before:
+                yield pa.Table.from_batches(open_rows)
+                open_rows = []
+            open_rows.append(batch.slice(a, b - a))
+            before = key
+    if open_rows:
+        yield pa.Table.from_batches(open_rows)
+
+
+def _scan_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for group in _groups(batch for batch in batches if batch.num_rows):
+        first, last, at = (group.column(k).to_numpy() for k in range(5, 8))
+        out = list(repeated_starts(group.column(8).to_pylist(), (at - first).tolist(), length))
+        if out:
+            row, near, far = np.array(out, np.int64).T
+            start, end = np.maximum(at[row] - far, first[row]), np.minimum(at[row] - near, last[row])
+            keep = start <= end
+            of = pa.array(row[keep])
+            ids = [group.column(k).combine_chunks().take(of) for k in (3, 4)]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(start[keep]), pa.array(end[keep] + length)], ["doc_id", "text_key", "start", "end"])
+
+
 def repeated_ranges(docs: DataFrame, text: str = "text", length: int = REPEAT_BYTES) -> DataFrame:
     """(doc_id, text_key, start, end): byte ranges covered by strings of ``length`` that start elsewhere too."""
     source = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
@@ -151,16 +181,9 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = REPEAT_BY
     # Every two blocks of a large group meet in one task.
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
-    def scan(frame: pd.DataFrame) -> pd.DataFrame:
-        at = frame["at"].to_numpy() - frame["first"].to_numpy()
-        out = list(repeated_starts(frame["bytes"].to_list(), at.tolist(), length))
-        row, near, far = np.array(out, np.int64).reshape(-1, 3).T
-        anchor, first, last = (frame[c].to_numpy()[row] for c in ("at", "first", "last"))
-        start, end = np.maximum(anchor - far, first), np.minimum(anchor - near, last)
-        keep = start <= end
-        return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[row][keep], "text_key": frame["text_key"].to_numpy()[row][keep], "start": start[keep], "end": end[keep] + length})
-
-    partly = pairs.groupBy("gram", "low", "high").applyInPandas(scan, "doc_id long, text_key long, start long, end long")
+    keys = ["gram", "low", "high"]
+    dealt = pairs.select(*keys, "doc_id", "text_key", "first", "last", "at", "bytes").repartition(*keys).sortWithinPartitions(*keys)
+    partly = dealt.mapInArrow(lambda batches: _scan_groups(batches, length), "doc_id long, text_key long, start long, end long")
     return whole.unionByName(partly)
 
 
