@@ -13,8 +13,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.sources.tables import checkpoint_dir
-
 
 def basket_items(lines: DataFrame, basket: str = "SalesOrderID", item: str = "ProductID") -> DataFrame:
     """Distinct (basket, item) rows with non-NULL items."""
@@ -34,29 +32,3 @@ def frequent_pairs(items: DataFrame, min_count: int) -> DataFrame:
 def min_count_for(support: float, n_baskets: int) -> int:
     """``ceil(support × n)`` computed without binary rounding surprises."""
     return max(1, math.ceil(round(support * n_baskets, 9)))
-
-
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_iterations: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node id reachable.
-
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes. Lineage is cut
-    every round with ``checkpoint()`` when the session has a checkpoint
-    directory, so long chains do not grow the plan.
-    """
-    spark = edges.sparkSession
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
-    ).distinct()
-    can_cut = checkpoint_dir(spark) is not None
-    both = both.checkpoint() if can_cut else both.cache()
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_iterations):
-        offered = both.join(labels, both["u"] == labels["node"]).select(F.col("v").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if can_cut else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "__old"), "node").where(F.col("label") < F.col("__old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("node"), F.col("label").alias("component"))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.sources.tables import pinned
+
 _LOCAL_BITS = 33
 
 
@@ -27,6 +29,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
     tagged = tagged.withColumns({"__part": F.shiftright("__mid", _LOCAL_BITS), "__local": F.col("__mid").bitwiseAND((1 << _LOCAL_BITS) - 1)})
+    # Sizes and positions must come from one partitioning, so it is computed once.
+    tagged = pinned(tagged)
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
         F.col("__part").alias("__p"),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import sqltext as Q
-from orderlake.operators.baskets import basket_items, connected_components, frequent_pairs, min_count_for
+from orderlake.operators.baskets import basket_items, frequent_pairs, min_count_for
+from orderlake.operators.components import connected_components
+from orderlake.sources.tables import pinned
 from orderlake.plans.model import SalesModel
 
 
@@ -90,7 +92,7 @@ ASSOCIATION_RULES_SQL = (
 
 def product_affinity_components(pairs: DataFrame) -> DataFrame:
     """Connected clusters of products linked by frequent co-purchase."""
-    comp = connected_components(pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")))
+    comp = connected_components(pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")), "a", "b", pinned)
     sizes = comp.groupBy(F.col("component").alias("__c")).agg(F.count(F.lit(1)).alias("component_size"))
     out = comp.join(sizes, comp["component"] == sizes["__c"])
     return out.select(F.col("node").alias("ProductID"), F.col("component").alias("component_id"), "component_size")

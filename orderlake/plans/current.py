@@ -67,7 +67,7 @@ def _merge_current(spark, source_dir: str, target, table: str, incoming: DataFra
     if target.exists(table):
         combined = target.read(table).unionByName(incoming)
     merged = _latest_per_key(combined, key, columns)
-    target.replace_with_reading(table, merged)
+    target.write(table, merged)
     return target.read(table)
 
 

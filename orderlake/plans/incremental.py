@@ -4,7 +4,7 @@ Both are safe to stop and rerun. File ingest writes each file's rows into
 that file's own partition with dynamic partition overwrite, so a repeated
 file replaces itself instead of adding rows, and only then records the file
 as done. The incremental publish folds new rows into current-state tables
-with an idempotent latest-row rule and moves its load-time watermark only
+with an idempotent latest-row rule and records the files it took only
 after the published table is replaced.
 """
 
@@ -22,7 +22,7 @@ from orderlake.plans.publish import publish_product
 from orderlake.plans.store import store_products, typed_detail, typed_header
 from orderlake.sources.contract import file_contract_report
 from orderlake.sources.feeds import Feeds, read_feeds
-from orderlake.sources.tables import TableStore, checkpoint_dir
+from orderlake.sources.tables import TableStore, checkpoint_dir, pinned
 
 FILE_LOG = "ingest_file_log"
 _LOG_SCHEMA = "file_id bigint, dataset string, passes boolean, n_rows bigint, done_at timestamp"
@@ -90,59 +90,50 @@ PUBLISHED = "publish_sales_lines"
 HEADERS = "current_order_headers"
 LINES = "current_order_lines"
 PRODUCT_ROWS = "product_rows"
-WATERMARK = "publish_watermark"
+TAKEN = "published_files"
 
 
 def _merge(target: TableStore, table: str, rows: DataFrame, key: str, columns) -> None:
     combined = rows
     if target.exists(table):
         combined = target.read(table).unionByName(rows)
-    target.replace_with_reading(table, _latest_per_key(combined, key, columns))
+    target.write(table, _latest_per_key(combined, key, columns))
 
 
 def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, until: dt.datetime | None = None) -> bool:
-    """Fold rows loaded after the watermark (and up to ``until``) into the published lines.
+    """Fold the rows of files not yet taken (landed up to ``until``) into the published lines.
 
     Only lines of touched orders, of touched products, or themselves new are
     recomputed; the rest of the published table is kept as it is.
     """
     target.ensure_namespace()
-    wm = target.read(WATERMARK).agg(F.max("loaded_until")).first()[0] if target.exists(WATERMARK) else None
+    files = feeds.landed_files.select(F.col("file_id").alias("__file"), "landed_at")
+    if until is not None:
+        files = files.where(F.col("landed_at") <= F.lit(until))
+    if target.exists(TAKEN):
+        files = files.join(target.read(TAKEN).select(F.col("file_id").alias("__taken")), F.col("__file") == F.col("__taken"), "left_anti")
+    files = pinned(files)
+    if files.isEmpty():
+        return False
 
     def new_rows(df: DataFrame) -> DataFrame:
-        cond = F.lit(True)
-        if wm is not None:
-            cond = cond & (F.col(S.LOADED_AT) > F.lit(wm))
-        if until is not None:
-            cond = cond & (F.col(S.LOADED_AT) <= F.lit(until))
-        return df.where(cond)
-
-    ckpt = checkpoint_dir(spark) is not None
-
-    def pin(df: DataFrame) -> DataFrame:
-        return df.checkpoint() if ckpt else df.cache()
-
-    h_new = pin(typed_header(new_rows(feeds.header), LANDING))
-    d_new = pin(typed_detail(new_rows(feeds.detail), LANDING))
-    p_new = pin(new_rows(feeds.products))
-    high = max(
-        (x for x in (h_new.agg(F.max(S.LOADED_AT)).first()[0], d_new.agg(F.max(S.LOADED_AT)).first()[0], p_new.agg(F.max(S.LOADED_AT)).first()[0]) if x is not None),
-        default=None,
-    )
-    if high is None:
-        return False
+        return df.join(files, F.col(S.FILE_ID) == F.col("__file"), "left_semi")
+
+    h_new = pinned(typed_header(new_rows(feeds.header), LANDING))
+    d_new = pinned(typed_detail(new_rows(feeds.detail), LANDING))
+    p_new = pinned(new_rows(feeds.products))
     touched = h_new.select("SalesOrderID").unionByName(d_new.select("SalesOrderID"))
     if target.exists(LINES):
         moved = target.read(LINES).join(d_new.select(F.col("SalesOrderDetailID").alias("__d")), F.col("SalesOrderDetailID") == F.col("__d"), "left_semi")
         touched = touched.unionByName(moved.select("SalesOrderID"))
-    touched = pin(touched.where(F.col("SalesOrderID").isNotNull()).distinct())
+    touched = pinned(touched.where(F.col("SalesOrderID").isNotNull()).distinct())
     new_ids = d_new.select("SalesOrderDetailID").where(F.col("SalesOrderDetailID").isNotNull()).distinct()
     products = p_new.select("ProductID").distinct()
 
     _merge(target, HEADERS, h_new, "SalesOrderID", S.HEADER_COLUMNS)
     _merge(target, LINES, d_new, "SalesOrderDetailID", S.DETAIL_COLUMNS)
     if target.exists(PRODUCT_ROWS):
-        target.replace_with_reading(PRODUCT_ROWS, target.read(PRODUCT_ROWS).unionByName(p_new))
+        target.write(PRODUCT_ROWS, target.read(PRODUCT_ROWS).unionByName(p_new))
     else:
         target.write(PRODUCT_ROWS, p_new)
 
@@ -158,10 +149,10 @@ def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, unt
     drop_ids = affected.select("SalesOrderDetailID").unionByName(new_ids).distinct().withColumnRenamed("SalesOrderDetailID", "__x")
     if target.exists(PUBLISHED):
         kept = target.read(PUBLISHED).join(drop_ids, F.col("SalesOrderDetailID") == F.col("__x"), "left_anti")
-        target.replace_with_reading(PUBLISHED, kept.unionByName(fresh))
+        target.write(PUBLISHED, kept.unionByName(fresh))
     else:
         target.write(PUBLISHED, fresh)
-    target.append(WATERMARK, spark.createDataFrame([(high,)], "loaded_until timestamp"))
+    target.append(TAKEN, files.select(F.col("__file").alias("file_id"), F.current_timestamp().alias("taken_at")))
     return True
 
 

@@ -41,10 +41,3 @@ def file_contract_report(landed_files: DataFrame) -> DataFrame:
         extra.alias("extra_columns"),
         (F.size(missing) == 0).alias("passes"),
     )
-
-
-def require_columns(columns: list[str], dataset: str) -> None:
-    """Raise naming every required column of ``dataset`` absent from ``columns``."""
-    missing = [c for c in S.REQUIRED_COLUMNS[dataset] if c not in columns]
-    if missing:
-        raise ContractError(f"{dataset} is missing expected columns: {missing}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +27,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once: checkpointed where the session has a folder for that, else cached."""
+    return df.checkpoint() if checkpoint_dir(df.sparkSession) else df.cache()
+
+
 class TableStore:
     """Tables under ``{root}/{namespace}.db``, registered in the session catalog.
 
+    Each write goes to a folder of its own and counts once it is complete, so
+    a write that fails leaves the table as it was.
+
     ``root`` defaults to the session's ``spark.sql.warehouse.dir``, which on a
     cluster is shared storage. Each write replaces the table's rows and
-    schema (``mode("overwrite")``). Writes are logged in a small append-only
+    schema. Writes are logged in a small append-only
     table so an interrupted refresh can tell finished tables from partly
     written ones: a table counts as finished only when its latest log entry
     is ``done`` for the same input fingerprint.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "sales", fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "sales", fmt: str = "parquet", catalog: str | None = None):
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.namespace = namespace
         self.fmt = fmt
+        self.catalog = catalog
         self.run_id = uuid.uuid4().hex
 
     @classmethod
@@ -58,42 +68,51 @@ class TableStore:
     def base(self) -> str:
         return f"{self.root}/{self.namespace}.db"
 
+    def _folder(self, path: str):
+        """A Hadoop path and its file system, for listing folders on any storage."""
+        at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return at, at.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _versions(self, name: str) -> str:
+        return f"{self.base}/_versions/{name}"
+
     def location(self, name: str) -> str:
+        """Folder of the table's latest complete version, or of its appended rows."""
+        at, fs = self._folder(self._versions(name))
+        if fs.exists(at):
+            complete = [f.getPath().getName() for f in fs.listStatus(at) if fs.exists(self._folder(f"{f.getPath()}/{self._done_mark}")[0])]
+            if complete:
+                return f"{self._versions(name)}/{max(complete)}"
         return f"{self.base}/{name}"
 
+    @property
+    def _done_mark(self) -> str:
+        return "_delta_log" if self.fmt == "delta" else "_SUCCESS"
+
+    @property
+    def _database(self) -> str:
+        return f"`{self.catalog}`.`{self.namespace}`" if self.catalog else f"`{self.namespace}`"
+
     def qualified(self, name: str) -> str:
-        return f"`{self.namespace}`.`{name}`"
+        return f"{self._database}.`{name}`"
 
     def ensure_namespace(self) -> None:
         """Create the namespace if it is missing; never changes the current one."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.base}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION '{self.base}'")
 
     def write(self, name: str, df: DataFrame, fingerprint: str = "") -> int:
-        """Replace table ``name`` with ``df`` and return its row count."""
+        """Replace table ``name`` with ``df``, which may read it, and return its row count."""
         self.ensure_namespace()
         self._log(name, fingerprint, "started", None)
-        path = self.location(name)
-        writer = df.write.mode("overwrite").format(self.fmt)
-        if self.fmt == "delta":
-            writer = writer.option("overwriteSchema", "true")
-        writer.save(path)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {self.fmt} LOCATION '{path}'")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        path = f"{self._versions(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).save(path)
+        # The entry only points to the folder, so dropping it removes no data.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.fmt} LOCATION '{path}'")
         n = self.read(name).count()
         self._log(name, fingerprint, "done", n)
         return n
 
-    def replace_with_reading(self, name: str, df: DataFrame, fingerprint: str = "") -> int:
-        """Replace table ``name`` with ``df`` when ``df`` reads that same table.
-
-        Spark cannot overwrite a path its own plan reads, so the result is
-        first written to a staging folder under the namespace and the table
-        is then replaced from there.
-        """
-        staged = f"{self.base}/_staging/{name}/{self.run_id}-{uuid.uuid4().hex[:8]}"
-        df.write.format(self.fmt).save(staged)
-        return self.write(name, self.spark.read.format(self.fmt).load(staged), fingerprint)
-
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to table ``name``, creating it on first use."""
         self.ensure_namespace()
@@ -103,27 +122,24 @@ class TableStore:
         return self.spark.read.format(self.fmt).load(self.location(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.read(name).schema
-            return True
-        except Exception:
-            return False
+        at, fs = self._folder(self.location(name))
+        return fs.exists(at)
 
     def _log(self, name: str, fingerprint: str, state: str, row_count: int | None) -> None:
         row = [(name, self.run_id, fingerprint, state, row_count, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).write.mode("append").parquet(f"{self.base}/{_LOG}")
+        self.spark.createDataFrame(row, _LOG_SCHEMA).write.parquet(f"{self.base}/{_LOG}/{uuid.uuid4().hex}")
 
     def finished(self, fingerprint: str) -> dict[str, int]:
         """Tables whose latest write finished for ``fingerprint``, with row counts."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.base}/{_LOG}")
-            rows = (
-                log.groupBy("table_name")
-                .agg(F.max_by(F.struct("state", "fingerprint", "row_count"), F.struct("at", "state")).alias("last"))
-                .where((F.col("last.state") == "done") & (F.col("last.fingerprint") == fingerprint))
-                .select("table_name", "last.row_count")
-                .collect()
-            )
-        except Exception:
+        at, fs = self._folder(f"{self.base}/{_LOG}")
+        if not fs.exists(at):
             return {}
+        log = self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.base}/{_LOG}")
+        rows = (
+            log.groupBy("table_name")
+            .agg(F.max_by(F.struct("state", "fingerprint", "row_count"), F.struct("at", "state")).alias("last"))
+            .where((F.col("last.state") == "done") & (F.col("last.fingerprint") == fingerprint))
+            .select("table_name", "last.row_count")
+            .collect()
+        )
         return {r["table_name"]: r["row_count"] for r in rows}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import GOLDEN_PRODUCTS, T0
+from golden import GOLDEN_PRODUCTS, T0
 from orderlake.plans import baskets, history, incremental
 from orderlake.plans.model import SalesModel
 from orderlake.sources.feeds import read_feeds

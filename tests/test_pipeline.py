@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import DETAIL_HEADER, GOLDEN_DETAIL, GOLDEN_HEADERS, HEADER_HEADER, write_feeds
+from golden import DETAIL_HEADER, GOLDEN_DETAIL, GOLDEN_HEADERS, HEADER_HEADER, write_feeds
 from orderlake import schema as S
 from orderlake.plans import refresh
 from orderlake.plans.refresh import Refresh, RefreshResult, fingerprint
