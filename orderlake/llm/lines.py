@@ -1,15 +1,17 @@
 """Delete later copies of repeated runs of lines.
 
-The suffixes of every document's sequence of line ids are named by prefix
-doubling: the name of 2n lines joins the names of its two halves. Suffixes
-that share a name form an interval of equal prefixes. A run stays where it
-stands first and goes everywhere else; overlapping pieces add up to maximal
-runs. Everything runs as DataFrame functions.
+Every place in a document's sequence of lines starts a suffix. Prefix doubling
+names the first 1, 2, 4, ... lines of all suffixes: the name of 2n lines joins
+the names of its halves. From these names follows, for each suffix, the name of
+its shortest prefix with enough words. Suffixes that share it form an interval
+with a common prefix that long. The same from the end of each run covers its
+last lines, so that the pieces add up to the maximal repeated runs. Everything
+runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_WORDS = 20
@@ -20,27 +22,58 @@ def _key(text: str) -> Column:
     return F.xxhash64(F.col(text))
 
 
+def _shortest_runs(rows: DataFrame, lines: str, runs: str, least_words: int) -> DataFrame:
+    """``rows`` with ``runs``: for each of its lines the shortest run from there with enough words.
+
+    ``lines`` holds (words, name) structs with a word at least. A run is
+    (size, words, name); its words are null where the lines end too early.
+    """
+
+    def joined(a: Column, b: Column, size: Column) -> Column:
+        return F.struct(size.alias("size"), (a["words"] + b["words"]).alias("words"), F.xxhash64(a["name"], b["name"]).alias("name"))
+
+    def doubled(level: str, size: int) -> Column:
+        return F.transform(level, lambda x, i: joined(x, F.get(F.col(level), i + size), F.lit(2 * size)))
+
+    def lengthened(level: str, size: int) -> Column:
+        def longer(run: Column, i: Column) -> Column:
+            more = F.get(F.col(level), i + run["size"])
+            return F.when(run["words"] + more["words"] < least_words, joined(run, more, run["size"] + size)).otherwise(run)
+
+        return F.transform(runs, longer)
+
+    levels = {1: lines}
+    while 2 * max(levels) < least_words:
+        size = max(levels)
+        levels[2 * size] = f"_{runs}_{2 * size}"
+        rows = rows.withColumn(levels[2 * size], doubled(levels[size], size))
+    nothing = F.struct(F.lit(0).alias("size"), F.lit(0).alias("words"), F.lit(0).cast("long").alias("name"))
+    rows = rows.withColumn(runs, F.transform(lines, lambda x: nothing))
+    # The longest run with too few words, put together from the largest pieces down, and then one line more.
+    for size in sorted(levels, reverse=True):
+        rows = rows.withColumn(runs, lengthened(levels[size], size))
+    rows = rows.withColumn(runs, F.transform(runs, lambda run, i: joined(run, F.get(F.col(lines), i + run["size"]), run["size"] + 1)))
+    return rows.drop(*[level for size, level in levels.items() if size > 1])
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, text_key, dropped): the places, from 0 among the lines with words, of later copies."""
-    split = F.split(F.col(text), "\n")
-    ids = F.transform(split, lambda line, i: F.struct((i + 1).alias("line"), F.regexp_count(line, F.lit(_WORD)).alias("words"), F.xxhash64(line).alias("name")))
-    rows = docs.where(F.col(text).isNotNull()).select("doc_id", _key(text).alias("text_key"), F.posexplode(F.filter(ids, lambda x: x["words"] > 0)).alias("at", "x"))
-    rows = rows.distinct().select("doc_id", "text_key", "at", "x.*")
-    after = Window.partitionBy("doc_id", "text_key").orderBy("at")
-    size = 1
-    while True:
-        # The shortest run of 1, 2, 4, ... lines with enough words stands for all runs that start here.
-        run = F.when(F.col("words") >= least_words, F.struct(F.lit(size).alias("size"), F.col("name")))
-        rows = rows.withColumn("run", run if size == 1 else F.coalesce("run", run))
-        if size >= least_words:
-            break
-        rows = rows.withColumn("name", F.xxhash64("name", F.lead("name", size).over(after))).withColumn("words", F.col("words") + F.lead("words", size).over(after))
-        size *= 2
-    place = F.struct("doc_id", "text_key", "at")
-    runs = rows.where("run is not null").select("doc_id", "text_key", "at", "run")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
-    gone = later.select("doc_id", "text_key", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("run.size") - 1)).alias("at"))
+    named = F.transform(F.split(F.col(text), "\n"), lambda line: F.struct(F.regexp_count(line, F.lit(_WORD)).alias("words"), F.xxhash64(line).alias("name")))
+    rows = docs.where(F.col(text).isNotNull()).select("doc_id", _key(text).alias("text_key"), F.filter(named, lambda x: x["words"] > 0).alias("lines"))
+    rows = rows.withColumn("back", F.reverse("lines"))
+    rows = _shortest_runs(_shortest_runs(rows, "lines", "ahead", least_words), "back", "behind", least_words)
+
+    def placed(runs: str, at, backward: bool) -> Column:
+        return F.transform(runs, lambda run, i: F.struct(at(run, i).alias("at"), run["size"].alias("size"), run["words"].alias("words"), run["name"].alias("name"), F.lit(backward).alias("backward")))
+
+    ahead = placed("ahead", lambda run, i: i, False)
+    # A single line is the same run from both ends.
+    behind = F.filter(placed("behind", lambda run, i: F.size("lines") - i - run["size"], True), lambda run: run["size"] > 1)
+    runs = rows.select("doc_id", "text_key", F.explode(F.concat(ahead, behind)).alias("run")).select("doc_id", "text_key", "run.*").where("words is not null").drop("words")
+    place, run = F.struct("doc_id", "text_key", "at"), ["name", "size", "backward"]
+    first = runs.groupBy(run).agg(F.min(place).alias("first"), F.max(place).alias("last")).where(~F.col("first").eqNullSafe(F.col("last"))).drop("last")
+    later = runs.join(first, run).where(~place.eqNullSafe(F.col("first")))
+    gone = later.select("doc_id", "text_key", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("size") - 1)).alias("at"))
     return gone.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
 
 

@@ -111,6 +111,26 @@ def test_lines_keep_every_text_once(docs, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def test_line_runs_match_brute_force(spark):
+    rng = random.Random(8)
+    pool = [" ".join(words(k, rng.choice([1, 3, 7, 12, 25]))) for k in range(12)] + [" "]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(0, 9))] for _ in range(80)]
+    texts += [texts[3] + texts[5], [pool[0]] * 90]
+    worded = [[line for line in text if line.strip()] for text in texts]
+    seen, gone = set(), [set() for _ in texts]
+    for doc, text in enumerate(worded):
+        for start in range(len(text)):
+            for end in range(start + 1, len(text) + 1):
+                if sum(len(line.split()) for line in text[start:end]) >= 20:
+                    if (run := tuple(text[start:end])) in seen:
+                        gone[doc].update(range(start, end))
+                    seen.add(run)
+    table = spark.createDataFrame([(k, "\n".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: set(r.dropped) for r in lines.repeated_lines(table).collect()}
+    # Equal texts have equal keys, but their places differ by doc_id.
+    assert got == {doc: places for doc, places in enumerate(gone) if places}
+
+
 def test_leaks_survive_small_edits(spark):
     item = " ".join(words(9, 40))
     edited = item.replace(item[60:64], "q", 1)
