@@ -14,6 +14,7 @@ uninterrupted run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from orderlake.operators.quality import duplicate_key_count, key_check_report, o
 from orderlake.plans import analysis, publish, store
 from orderlake.plans.current import LANDING
 from orderlake.sources.contract import ContractError, file_contract_report
+from orderlake.sources.exports import read_csv_exports
 from orderlake.sources.feeds import Feeds, read_feeds
 from orderlake.sources.tables import TableStore
 
@@ -278,6 +280,26 @@ def run_full_refresh(spark: SparkSession, source_dir: str, target: TableStore |
     return result.to_df(spark)
 
 
+def refresh_from_csv(spark: SparkSession, paths: Mapping[str, str], target: TableStore) -> DataFrame:
+    """Rebuild all ten tables from CSV exports and return both answers.
+
+    ``paths`` maps each dataset to its CSV file or folder. ``table_name`` names
+    the answer a row belongs to; columns of the other answer are NULL. A failed
+    stage is logged with its reason, and no rows are returned.
+    """
+    answers = "table_name string, OrderYear int, Color string, Revenue decimal(28,4), ProductCategoryName string, AvgLeadTimeInBusinessDays double"
+    try:
+        feeds = read_csv_exports(spark, paths)
+    except ContractError as err:
+        log.error("refresh stopped before landing: %s", err)
+        return spark.createDataFrame([], answers)
+    if not Refresh(spark, feeds, target, "|".join(paths[d] for d in S.DATASETS)).run().ok:
+        return spark.createDataFrame([], answers)
+    parts = [target.read(name).select(F.lit(name).alias("table_name"), "*") for name in (S.TOP_COLOR, S.AVG_LEADTIME)]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.select("table_name", "OrderYear", "Color", "Revenue", "ProductCategoryName", "AvgLeadTimeInBusinessDays")
+
+
 def run_resume_refresh(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:
     """Finish a stopped refresh on unchanged inputs, skipping finished stages."""
     target = target or TableStore.for_source(spark, source_dir)

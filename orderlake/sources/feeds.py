@@ -46,11 +46,14 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
 
     Type inference is off so nothing is coerced on landing. Doubled quotes
     inside quoted fields are read as one quote, and leading and trailing
-    spaces are kept, since spaces are significant to the blank rule.
+    spaces are kept, since spaces are significant to the blank rule. Quoted
+    fields may hold line breaks, so each file is read by one task: export large
+    tables as many files.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -9,7 +9,7 @@ from golden import DETAIL_HEADER, GOLDEN_DETAIL, GOLDEN_HEADERS, HEADER_HEADER,
 from orderlake import schema as S
 from orderlake.plans import refresh
 from orderlake.plans.refresh import Refresh, RefreshResult, fingerprint
-from orderlake.sources.feeds import read_feeds
+from orderlake.sources.feeds import read_csv_raw, read_feeds, write_csv_raw
 from orderlake.sources.tables import TableStore
 
 EXPECTED_COUNTS = {
@@ -114,3 +114,32 @@ def test_extra_columns_reach_raw_not_store(spark, scratch):
     folder = write_feeds(spark, f"{scratch}/extra", header_columns={"sales_order_detail": DETAIL_HEADER + ["Comment"]})
     report = {r["file_id"]: r for r in refresh.file_contract_report(read_feeds(spark, folder).landed_files).collect()}
     assert report[3]["passes"] and list(report[3]["extra_columns"]) == ["Comment"]
+
+
+def write_exports(feeds, folder):
+    """The golden feeds as CSV exports, with their columns in reverse order."""
+    paths = {ds: f"{folder}/{ds}" for ds in S.DATASETS}
+    for ds, path in paths.items():
+        write_csv_raw(feeds.feed(ds).select(*reversed(S.REQUIRED_COLUMNS[ds])), path)
+    return paths
+
+
+def test_refresh_from_csv_equals_refresh_from_feeds(spark, scratch, golden):
+    paths = write_exports(read_feeds(spark, golden), f"{scratch}/exports")
+    target = fresh_store(spark, scratch)
+    answers = refresh.refresh_from_csv(spark, paths, target).collect()
+    assert {t: target.read(t).count() for t in S.ALL_TABLES} == EXPECTED_COUNTS
+    assert set(dict(target.read(S.RAW_TABLES[S.HEADER]).dtypes).values()) == {"string"}
+    assert sorted((r["OrderYear"] or 0, r["Color"]) for r in answers if r["table_name"] == S.TOP_COLOR) == [(0, "White"), (2021, "N/A"), (2022, "Black")]
+    assert sum(r["table_name"] == S.AVG_LEADTIME for r in answers) == 5
+    write_csv_raw(read_feeds(spark, golden).header.select("SalesOrderID", "OrderDate"), f"{scratch}/short")
+    other = fresh_store(spark, scratch)
+    assert refresh.refresh_from_csv(spark, {**paths, S.HEADER: f"{scratch}/short"}, other).count() == 0
+    assert not other.exists(S.RAW_TABLES[S.PRODUCTS])
+
+
+def test_csv_keeps_text_as_it_is(spark, scratch):
+    # Made-up awkward text: separators, quotes, backslashes, line breaks and outer spaces.
+    rows = [("1", 'a "b", c'), ("2", "back\\slash\\"), ("3", "two\nlines\r\nand more"), ("4", "  spaces "), ("5", '"'), ("6", None), ("7", '\\"')]
+    write_csv_raw(spark.createDataFrame(rows, "id string, text string"), f"{scratch}/awkward")
+    assert sorted(map(tuple, read_csv_raw(spark, f"{scratch}/awkward").collect())) == rows
