@@ -1,7 +1,6 @@
 """DataFrame-level building blocks shared by the pipeline stages and reports."""
 
 from orderlake.operators.dedupe import dedupe_most_complete, keep_first_per_key
-from orderlake.operators.joins import denormalize_join
 from orderlake.operators.quality import (
     duplicate_key_count,
     foreign_key_orphans,
@@ -14,7 +13,6 @@ from orderlake.operators.ranking import rank_within, top_per_group
 
 __all__ = [
     "dedupe_most_complete",
-    "denormalize_join",
     "duplicate_key_count",
     "foreign_key_orphans",
     "keep_first_per_key",

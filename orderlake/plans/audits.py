@@ -40,17 +40,18 @@ def primary_key_violations(feeds: Feeds) -> DataFrame:
     """Every intended key value on more than one feed row, per feed.
 
     ``n_rows`` counts all rows with the value; ``n_distinct_rows`` counts
-    distinct whole rows, landing columns included. Both levels aggregate
-    partially before their shuffle.
+    distinct whole rows, landing columns included. Keys are counted alone
+    first, so whole rows are compared for repeated keys only.
     """
     out = None
     for table, key, ds in FEED_KEYS:
         feed = feeds.feed(ds)
-        whole = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__n"))
+        key_value = F.col(key).cast("bigint")
+        repeated = feed.groupBy(key_value.alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
         per_key = (
-            whole.groupBy(F.col(key).cast("bigint").alias("key_value"))
-            .agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
-            .where(F.col("n_rows") > 1)
+            feed.join(repeated, key_value.eqNullSafe(F.col("key_value")))
+            .groupBy("key_value", "n_rows")
+            .agg(F.count_distinct(F.struct(*feed.columns)).alias("n_distinct_rows"))
             .select(F.lit(table).alias("table_name"), "key_value", "n_rows", "n_distinct_rows")
         )
         out = per_key if out is None else out.unionByName(per_key)

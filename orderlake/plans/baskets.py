@@ -36,22 +36,27 @@ BASKET_PAIRS_SQL = (
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, max_size: int = 3) -> DataFrame:
     """Sets of up to ``max_size`` products in at least ``min_support`` of baskets.
 
-    Mined with Spark MLlib's parallel FP-Growth over one item set per order;
-    the minimum count is ``ceil(min_support × baskets)``.
+    Found size by size: a set can only be frequent if its smaller sets are, so
+    each basket grows only its frequent sets by its frequent products. The
+    minimum count is ``ceil(min_support × baskets)``.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    items = basket_items(lines)
-    baskets = items.groupBy("basket").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    n = baskets.count()
-    if n == 0:
-        return lines.sparkSession.createDataFrame([], "items array<bigint>, n_orders bigint, support double")
+    items = pinned(basket_items(lines))
+    n = _n_baskets(items)
     need = min_count_for(min_support, n)
-    fp = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, minConfidence=1.0)
-    sets = fp.fit(baskets).freqItemsets.where(F.size("items") <= max_size)
-    return sets.select(
-        F.array_sort("items").alias("items"), F.col("freq").alias("n_orders"), (F.col("freq") / F.lit(n)).cast("double").alias("support")
-    ).where(F.col("n_orders") >= need)
+
+    def frequent(held: DataFrame) -> DataFrame:
+        return pinned(held.groupBy("items").agg(F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") >= need))
+
+    held = items.select("basket", F.array("item").alias("items"))
+    sets = found = frequent(held)
+    held = held.join(found, "items", "left_semi")
+    singles = held.select("basket", F.col("items")[0].alias("item"))
+    for _ in range(1, max_size):
+        held = held.join(singles, "basket").where(F.col("item") > F.element_at("items", -1)).select("basket", F.array_append("items", F.col("item")).alias("items"))
+        found = frequent(held)
+        held = held.join(found, "items", "left_semi")
+        sets = sets.unionByName(found)
+    return sets.select("items", "n_orders", (F.col("n_orders") / F.lit(n)).cast("double").alias("support"))
 
 
 FREQUENT_ITEMSETS_SQL = (

@@ -58,7 +58,7 @@ def ingest_new_files(spark: SparkSession, feeds: Feeds, target: TableStore, max_
     for ds in S.DATASETS:
         feed = feeds.feed(ds)
         files = batch.where(F.col("dataset") == ds).select(F.col("file_id").alias("__id"), "passes")
-        rows = feed.join(F.broadcast(files), feed[S.FILE_ID] == files["__id"], "inner")
+        rows = feed.join(files, feed[S.FILE_ID] == files["__id"], "inner")
         _write_partitions(rows.where("passes").drop("__id", "passes"), target.location(S.RAW_TABLES[ds]))
         quarantined = rows.where(~F.col("passes")).select(
             F.lit(ds).alias("dataset"), F.col(S.LOADED_AT), F.to_json(F.struct(*[c for c in feed.columns if c not in LANDING])).alias("row"), F.col(S.FILE_ID)
@@ -76,6 +76,12 @@ def ingest_new_files(spark: SparkSession, feeds: Feeds, target: TableStore, max_
     return taken
 
 
+def ingested_rows(feeds: Feeds, target: TableStore, dataset: str) -> DataFrame:
+    """The raw rows of a dataset taken so far, with the feed's columns and types."""
+    feed = feeds.feed(dataset)
+    return target.spark.read.schema(feed.schema).parquet(target.location(S.RAW_TABLES[dataset])).select(*feed.columns)
+
+
 def run_incremental_file_ingest(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:
     """Ingest every landed file not yet taken; return the per-file log."""
     target = target or TableStore.for_source(spark, source_dir, prefix="ingest")

@@ -191,8 +191,7 @@ def row_count_audit(spark: SparkSession, feeds: Feeds) -> DataFrame:
 def raw_landing_with_quarantine(feeds: Feeds) -> dict[str, DataFrame]:
     """Rows of passing files per raw table, and every other row in quarantine.
 
-    The passing-file list is as small as the landed-file registry, so the
-    semi and anti joins against it broadcast.
+    The list of passing files is usually small enough for Spark to broadcast.
     """
     report = file_contract_report(feeds.landed_files).select("file_id", "dataset", "passes")
     passing = report.where("passes").select(F.col("file_id").alias("__f"))
@@ -200,8 +199,8 @@ def raw_landing_with_quarantine(feeds: Feeds) -> dict[str, DataFrame]:
     quarantine = None
     for ds in S.DATASETS:
         feed = feeds.feed(ds)
-        out[S.RAW_TABLES[ds]] = feed.join(F.broadcast(passing), feed[S.FILE_ID] == passing["__f"], "left_semi")
-        rejected = feed.join(F.broadcast(passing), feed[S.FILE_ID] == passing["__f"], "left_anti")
+        out[S.RAW_TABLES[ds]] = feed.join(passing, feed[S.FILE_ID] == passing["__f"], "left_semi")
+        rejected = feed.join(passing, feed[S.FILE_ID] == passing["__f"], "left_anti")
         part = rejected.select(
             F.lit(ds).alias("dataset"),
             F.col(S.FILE_ID),

@@ -15,6 +15,9 @@ from orderlake import sqltext as Q
 from orderlake.operators.ranking import rank_within, top_per_group
 from orderlake.plans.current import sales_lines
 from orderlake.plans.model import SalesModel
+from orderlake.sources.tables import TableStore
+
+SALES_LINES = "publish_sales_lines_current"
 
 REVENUE = "decimal(28,4)"
 _L = f"WITH l AS ({Q.SALES_LINES_CURRENT}) "
@@ -321,8 +324,11 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return SalesModel.from_dir(spark, source_dir).sales_lines_current
 
 
-def run_sales_lines_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _lines(spark, source_dir)
+def run_sales_lines_current(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:
+    """Publish the current order lines as a table and return it."""
+    target = target or TableStore.for_source(spark, source_dir)
+    target.write(SALES_LINES, _lines(spark, source_dir))
+    return target.read(SALES_LINES)
 
 
 def run_revenue_by_year_color(spark: SparkSession, source_dir: str) -> DataFrame:

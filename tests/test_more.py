@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from golden import GOLDEN_PRODUCTS, T0
-from orderlake.plans import baskets, history, incremental
+from orderlake.plans import baskets, customers, history, incremental, refresh
 from orderlake.plans.model import SalesModel
 from orderlake.sources.feeds import read_feeds
+from orderlake.operators.ordering import global_row_number
 from orderlake.sources.tables import TableStore
 
 
-def test_history_closes_a_version_on_change(spark):
+def test_history_closes_a_version_on_change(spark, scratch):
     later = T0 + dt.timedelta(days=30)
     # Product 1 is re-sent unchanged, product 2 with a new color, in a second file.
     rows = [r + (1, T0) for r in GOLDEN_PRODUCTS[:2]]
@@ -33,6 +34,11 @@ def test_history_closes_a_version_on_change(spark):
     assert h[(1, "Red")] == (naive(T0), None, True)
     assert h[(2, None)] == (naive(T0), naive(later), False)
     assert h[(2, "Green")] == (naive(later), None, True)
+    # File by file, the later one first, the merged table ends the same.
+    target = TableStore(spark, root=f"{scratch}/history", namespace=f"h_{uuid.uuid4().hex[:6]}")
+    assert history.merge_product_history(feed.where("file_id = 2"), target)
+    assert history.merge_product_history(feed, target) and not history.merge_product_history(feed, target)
+    assert rows_of_spark(target.read(history.HISTORY)) == rows_of_spark(history.product_history(feed))
 
 
 def test_incremental_publish_equals_batch(spark, scratch, data_dir):
@@ -57,6 +63,9 @@ def test_file_ingest_takes_each_file_once(spark, scratch, data_dir):
     assert len(n) == feeds.landed_files.count()
     raw = target.read("raw_sales_order_detail").count() + target.read("raw_quarantine").where(F.col("dataset") == "sales_order_detail").count()
     assert raw == feeds.detail.count()
+    want = refresh.raw_landing_with_quarantine(feeds)["raw_sales_order_detail"]
+    got = incremental.ingested_rows(feeds, target, "sales_order_detail")
+    assert got.dtypes == want.dtypes and rows_of_spark(got) == rows_of_spark(want)
 
 
 def test_stream_upsert_matches_batch_and_restarts_cleanly(spark, data_dir):
@@ -69,6 +78,42 @@ def test_stream_upsert_matches_batch_and_restarts_cleanly(spark, data_dir):
     assert rows_of_spark(jobs.run_stream_order_upsert(spark, source, target)) == got
 
 
+def test_stream_reads_folders_of_part_files(spark, scratch, data_dir):
+    from orderlake.streaming import jobs
+
+    source = f"{scratch}/parts"
+    read_feeds(spark, os.path.join(data_dir, "sf0.001")).header.repartition(5).write.parquet(f"{source}/order_header_feed.parquet")
+    target = TableStore(spark, root=f"{scratch}/parts_out", namespace=f"p_{uuid.uuid4().hex[:6]}")
+    got = jobs.upsert_order_headers(spark, jobs.feed_location(source, "sales_order_header"), target, f"{scratch}/parts_state")
+    assert rows_of_spark(got) == rows_of_spark(SalesModel.from_dir(spark, os.path.join(data_dir, "sf0.001")).current_order_headers)
+
+
+def test_days_are_utc_in_any_session(spark):
+    from orderlake.streaming import jobs
+
+    headers = spark.sql("SELECT 1L AS SalesOrderID, DATE'2021-01-01' AS OrderDate")
+    lines = spark.sql("SELECT 1L AS SalesOrderID, id AS SalesOrderDetailID, timestamp_seconds(1609459200 + 30 * 86400 + id) AS loaded_at FROM range(2)")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert [(r["SalesOrderDetailID"], r["days_late"]) for r in jobs.late_lines(lines, headers).collect()] == [(1, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_same_day_orders_have_no_gap(spark):
+    orders = spark.sql("SELECT * FROM VALUES (1L, 1L, DATE'2021-01-01'), (1L, 2L, DATE'2021-01-01'), (2L, 3L, DATE'2021-01-01'), (2L, 4L, DATE'2021-01-05'), (2L, 5L, DATE'2021-01-05'), (3L, 6L, DATE'2021-01-05') AS t(CustomerID, SalesOrderID, OrderDate)")
+    got = {tuple(r) for r in customers.customer_order_gaps(orders).collect()}
+    assert got == {(1, 2, 0.0, 0), (2, 3, 2.0, 4)}
+
+
+def test_global_positions_are_exact(spark):
+    order = [F.col("value"), F.col("id")]
+    rows = spark.range(1_000_000).select("id", (F.xxhash64("id") % 1000).alias("value"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    numbered = global_row_number(rows, order, "position")
+    got = numbered.agg(F.count_distinct("position"), F.min("position"), F.max("position"), F.max(F.length("extra"))).first()
+    assert tuple(got) == (1_000_000, 1, 1_000_000, 64)
+
+
 def test_basket_pairs_match_brute_force(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     lines = SalesModel.from_dir(spark, source).sales_lines_current
