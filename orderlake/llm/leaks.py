@@ -1,9 +1,7 @@
 """Find benchmark items that leaked into documents, with small edits.
 
-Every shared run of a few characters proposes an item-sized window. Random
-walks (the CGK embedding) turn the edit distance between window and item into
-a Hamming distance; windows that agree with the item on all of a few sampled
-places, in any of several draws, are checked by their exact edit distance.
+Shared runs of a few characters propose item-sized windows. Each is checked by
+its exact edit distance.
 """
 
 from __future__ import annotations
@@ -22,9 +20,6 @@ EDIT_PERCENT = 10
 #: An item within that distance keeps, as a rule, several runs of this length.
 SEED_BYTES = 16
 SEEDS_NEEDED = 3
-#: Sampled places a draw, and draws. At twice the largest edit rate in the
-#: embedding, a draw agrees with odds of 0.8 ** 8, so 32 draws miss 0.3 %.
-PLACES, DRAWS = 8, 32
 #: Items are held by every task; a larger benchmark is searched in several runs.
 MOST_ITEM_BYTES = 64 << 20
 
@@ -38,19 +33,6 @@ def _plain(data: np.ndarray) -> np.ndarray:
     return low[_KEPT[low]]
 
 
-def walk(strings: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """CGK embedding of each row: copy the character at hand, then move on if its random bit says so."""
-    steps = 3 * width
-    bits = np.random.default_rng(11).integers(0, 2, (steps, 256), dtype=np.int64)
-    at, rows = np.zeros(len(strings), np.int64), np.arange(len(strings))
-    out = np.zeros((len(strings), steps), np.uint8)
-    for step in range(steps):
-        here = np.where(at < lengths, strings[rows, np.minimum(at, strings.shape[1] - 1)], 0)
-        out[:, step] = here
-        at += bits[step, here]
-    return out
-
-
 def edits_within(item: bytes, text: bytes) -> int:
     """Least edit distance between the item and any stretch of the text (Myers' bit vectors)."""
     masks: dict[int, int] = {}
@@ -70,18 +52,13 @@ def edits_within(item: bytes, text: bytes) -> int:
 
 
 class Benchmark:
-    """Items prepared for the search: seeds by hash, and their embeddings."""
+    """Items prepared for the search: seeds by hash."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         plain = [(item_id, _plain(np.frombuffer(text.encode(), np.uint8))) for item_id, text in items]
         plain = [(item_id, x) for item_id, x in plain if len(x) >= SEED_BYTES]
         self.ids, self.texts = [i for i, _ in plain], [x for _, x in plain]
         self.lengths = np.array([len(x) for x in self.texts], np.int64)
-        self.width = int(self.lengths.max(initial=1))
-        padded = np.zeros((len(plain), self.width), np.uint8)
-        for row, x in enumerate(self.texts):
-            padded[row, : len(x)] = x
-        self.embedded = walk(padded, self.lengths, self.width)
         seeds = [RangeHash(x).grams(SEED_BYTES) for x in self.texts]
         self.seeds = np.concatenate([*seeds, np.zeros(0, np.uint64)])
         self.item = np.repeat(np.arange(len(plain)), [len(s) for s in seeds])
@@ -116,17 +93,8 @@ class Benchmark:
     def found(self, text: np.ndarray) -> list[int]:
         """Ids of the items that stand in the text within the largest edit distance."""
         item, start = self.windows(text)
-        if not len(item):
-            return []
-        places = np.clip(start, 0, None)[:, None] + np.arange(self.width)
-        strings = np.where(places < len(text), text[np.minimum(places, len(text) - 1)], 0)
-        apart = walk(strings, np.minimum(self.lengths[item], len(text) - np.clip(start, 0, None)), self.width) != self.embedded[item]
-        rng, agree = np.random.default_rng(5), np.zeros(len(item), bool)
-        for _ in range(DRAWS):
-            picks = (rng.random(PLACES) * (2 * self.lengths[item])[:, None]).astype(np.int64)
-            agree |= ~np.take_along_axis(apart, picks, axis=1).any(axis=1)
         out = set()
-        for k in np.flatnonzero(agree):
+        for k in range(len(item)):
             if item[k] not in out:
                 most = self.lengths[item[k]] * EDIT_PERCENT // 100
                 stretch = text[max(0, start[k] - most) : max(0, start[k] + self.lengths[item[k]] + 2 * most)]
@@ -148,14 +116,15 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
         raise ValueError("the benchmark is too large for one search; pass it in parts")
     searched = Benchmark([tuple(row) for row in items.orderBy(item_id, item).collect()])
 
-    def search(column: pa.Array) -> pa.Array:
-        return pa.array(list(_search(column, searched)), pa.list_(pa.int64()))
+    def leaked(column: pa.Array) -> pa.Array:
+        return pa.array(list(search(column, searched)), pa.list_(pa.int64()))
 
     kept = [c for c in docs.columns if c != "leaked"]
-    return docs.select(*kept, F.arrow_udf(search, "array<long>")(F.col(text)).alias("leaked"))
+    return docs.select(*kept, F.arrow_udf(leaked, "array<long>")(F.col(text)).alias("leaked"))
 
 
-def _search(column: pa.Array, benchmark: Benchmark) -> Iterator[list[int]]:
+def search(column: pa.Array, benchmark: Benchmark) -> Iterator[list[int]]:
+    """The sorted ids of the benchmark items found in each text."""
     for _, data, offsets in text_slices(column):
         for a, b in zip(offsets[:-1], offsets[1:], strict=True):
             yield benchmark.found(_plain(data[a:b]))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,23 @@ def test_leaks_survive_small_edits(spark):
     assert {r.doc_id: r.leaked for r in found.collect()} == {1: [7], 2: [7], 3: [], 4: []}
 
 
+def edited(item, places, kind, rng):
+    """``item`` with a letter substituted, inserted or deleted at each of the places."""
+    out = list(item)
+    for at in places:
+        out[at] = {"substitute": "xyz"[rng.randrange(3)], "insert": out[at] + "xyz"[rng.randrange(3)], "delete": ""}[kind]
+    return "".join(out)
+
+
+@pytest.mark.parametrize("kind", ["substitute", "insert", "delete"])
+def test_leaks_with_most_edits_in_one_half(kind):
+    rng = random.Random(kind)
+    for k in range(60):
+        item = "".join(words(100 + k, 45))[:150]
+        text = "".join(words(200 + k, 30)) + edited(item, rng.sample(range(80), 15), kind, rng) + "".join(words(300 + k, 30))
+        assert list(leaks.search(pa.array([text]), leaks.Benchmark([(k, item)]))) == [[k]]
+
+
 def test_language_profiles(spark):
     rows = [(i, " ".join(words(i, 80, "abcde" if i % 2 else "vwxyz")), "one" if i % 2 else "two") for i in range(40)]
     table = spark.createDataFrame([*rows, (98, None, "one"), (99, "123 !", "two")], "doc_id long, text string, lang string")
