@@ -1,7 +1,9 @@
 """Find benchmark items that leaked into documents, with small edits.
 
-Shared runs of a few characters propose item-sized windows. Each is checked by
-its exact edit distance.
+An item that may have k edits is cut into k + 1 pieces, so that any copy keeps
+a piece whole. Each piece found in a text proposes a window. A copy also keeps a
+least number of the item's short runs; windows with as many are checked by
+their exact edit distance. No step loses a copy.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from orderlake.llm.textbytes import LOWER, RangeHash, text_slices
 
 #: Largest edit distance, as a percentage of the item's length.
 EDIT_PERCENT = 10
-#: An item within that distance keeps, as a rule, several runs of this length.
-SEED_BYTES = 16
-SEEDS_NEEDED = 3
+#: Length of the runs counted in a window; an edit changes as many of them at most.
+RUN_BYTES = 5
+#: Places of windows looked at together.
+MOST_PLACES = 1 << 20
 #: Items are held by every task; a larger benchmark is searched in several runs.
 MOST_ITEM_BYTES = 64 << 20
 
@@ -28,11 +31,6 @@ _KEPT = np.zeros(256, bool)
 _KEPT[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
-def _plain(data: np.ndarray) -> np.ndarray:
-    low = LOWER[data]
-    return low[_KEPT[low]]
-
-
 def edits_within(item: bytes, text: bytes) -> int:
     """Least edit distance between the item and any stretch of the text (Myers' bit vectors)."""
     masks: dict[int, int] = {}
@@ -51,63 +49,92 @@ def edits_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def _plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letters and digits in lower case, and the offsets among them."""
+    low = LOWER[data]
+    kept = _KEPT[low]
+    return low[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
 class Benchmark:
-    """Items prepared for the search: seeds by hash."""
+    """Items prepared for the search: pieces by hash, and the short runs of each item."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        plain = [(item_id, _plain(np.frombuffer(text.encode(), np.uint8))) for item_id, text in items]
-        plain = [(item_id, x) for item_id, x in plain if len(x) >= SEED_BYTES]
+        plain = [(item_id, _plain(np.frombuffer(text.encode(), np.uint8), 0)[0]) for item_id, text in items]
+        plain = [(item_id, x) for item_id, x in plain if len(x)]
         self.ids, self.texts = [i for i, _ in plain], [x for _, x in plain]
         self.lengths = np.array([len(x) for x in self.texts], np.int64)
-        seeds = [RangeHash(x).grams(SEED_BYTES) for x in self.texts]
-        self.seeds = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-        self.item = np.repeat(np.arange(len(plain)), [len(s) for s in seeds])
-        self.offset = np.concatenate([*[np.arange(len(s)) for s in seeds], np.zeros(0, np.int64)]).astype(np.int64)
-        order = np.argsort(self.seeds, kind="stable")
-        self.seeds, self.item, self.offset = self.seeds[order], self.item[order], self.offset[order]
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self.seeds >> np.uint64(42)] = True
-
-    def windows(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item, start) of the windows that share enough seeds with an item at about the same offset."""
-        none = np.zeros(0, np.int64)
-        if len(text) < SEED_BYTES or not len(self.seeds):
-            return none, none
-        grams = RangeHash(text).grams(SEED_BYTES)
-        places = np.flatnonzero(self.maybe[grams >> np.uint64(42)])
-        low, high = np.searchsorted(self.seeds, grams[places], "left"), np.searchsorted(self.seeds, grams[places], "right")
-        n = high - low
-        at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        start = np.repeat(places, n) - self.offset[at]
-        # Edits shift what follows, so neighbouring starts count together; the commonest one stands for them.
-        band_of = lambda item: np.maximum(1, self.lengths[item] * EDIT_PERCENT // 100)
-        starts, count = np.unique(np.column_stack([self.item[at], start]), axis=0, return_counts=True)
-        order = np.lexsort([-count, starts[:, 1] // band_of(starts[:, 0]), starts[:, 0]])
-        starts, count = starts[order], count[order]
-        new = np.ones(len(starts), bool)
-        new[1:] = (starts[1:, 0] != starts[:-1, 0]) | (np.diff(starts[:, 1] // band_of(starts[:, 0])) != 0)
-        first = np.flatnonzero(new)
-        keep = first[np.add.reduceat(count, first) >= SEEDS_NEEDED] if len(first) else first
-        return starts[keep, 0], starts[keep, 1]
-
-    def found(self, text: np.ndarray) -> list[int]:
-        """Ids of the items that stand in the text within the largest edit distance."""
-        item, start = self.windows(text)
-        out = set()
-        for k in range(len(item)):
-            if item[k] not in out:
-                most = self.lengths[item[k]] * EDIT_PERCENT // 100
-                stretch = text[max(0, start[k] - most) : max(0, start[k] + self.lengths[item[k]] + 2 * most)]
-                if edits_within(self.texts[item[k]].tobytes(), stretch.tobytes()) <= most:
-                    out.add(item[k])
-        return sorted(self.ids[k] for k in out)
+        self.most = self.lengths * EDIT_PERCENT // 100
+        self.least_runs = self.lengths - RUN_BYTES + 1 - RUN_BYTES * self.most
+        self.sizes = self.lengths // (self.most + 1)
+        bits = min(28, max(20, int(8 * self.lengths.sum()).bit_length()))
+        self.shift = np.uint64(64 - bits)
+        self.salt = np.random.default_rng(11).integers(0, 1 << bits, len(plain))
+        self.runs, self.maybe = np.zeros(1 << bits, bool), np.zeros(1 << bits, bool)
+        pieces, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for x, most, size, salt in zip(self.texts, self.most, self.sizes, self.salt, strict=True):
+            hashes = RangeHash(x)
+            offsets.append(np.arange(most + 1) * len(x) // (most + 1))
+            pieces.append(hashes.grams(size)[offsets[-1]])
+            if len(x) >= RUN_BYTES:
+                self.runs[(hashes.grams(RUN_BYTES) >> self.shift).astype(np.int64) ^ salt] = True
+        self.pieces, self.offset = np.concatenate(pieces), np.concatenate(offsets)
+        self.item = np.repeat(np.arange(len(plain)), self.most + 1)
+        order = np.argsort(self.pieces, kind="stable")
+        self.pieces, self.item, self.offset = self.pieces[order], self.item[order], self.offset[order]
+        self.maybe[self.pieces >> self.shift] = True
+
+    def windows(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """(row, item, first, end) of the stretches that may hold an item; ``offsets`` bound the rows."""
+        hashes, found = RangeHash(text), [np.zeros((0, 4), np.int64)]
+        runs = np.zeros(len(text), np.int64)
+        if len(text) >= RUN_BYTES:
+            runs[: 1 - RUN_BYTES] = hashes.grams(RUN_BYTES) >> self.shift
+        for size in np.unique(self.sizes[self.sizes <= len(text)]):
+            grams = hashes.grams(size)
+            places = np.flatnonzero(self.maybe[grams >> self.shift])
+            low, high = np.searchsorted(self.pieces, grams[places], "left"), np.searchsorted(self.pieces, grams[places], "right")
+            n = high - low
+            at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            places, item = np.repeat(places, n), self.item[at]
+            row = np.searchsorted(offsets, places, "right") - 1
+            start = places - self.offset[at]
+            first = np.maximum(offsets[row], start - self.most[item])
+            end = np.minimum(offsets[row + 1], start + self.lengths[item] + self.most[item])
+            near = self._near(runs, item, first, end)
+            found.append(np.column_stack([row, item, first, end])[near])
+        found = np.unique(np.concatenate(found), axis=0)
+        # Stretches of one row and item that overlap are looked at as one.
+        new = np.flatnonzero(np.concatenate([[True], (found[1:, :2] != found[:-1, :2]).any(axis=1) | (found[1:, 2] > found[:-1, 3])])[: len(found)])
+        return np.column_stack([found[new, :3], np.maximum.reduceat(found[:, 3], new)]) if len(new) else found
+
+    def _near(self, runs: np.ndarray, item: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether each stretch has as many runs of its item as a copy must keep."""
+        out = np.zeros(len(item), bool)
+        step = max(1, MOST_PLACES // int((end - first).max(initial=1)))
+        for begin in range(0, len(item), step):
+            part = slice(begin, begin + step)
+            n = end[part] - first[part]
+            ends = np.cumsum(n)
+            places = np.repeat(first[part] - ends + n, n) + np.arange(ends[-1])
+            same = np.concatenate([[0], np.cumsum(self.runs[runs[places] ^ np.repeat(self.salt[item[part]], n)])])
+            out[part] = same[ends] - same[ends - n] >= self.least_runs[item[part]]
+        return out
+
+    def found(self, text: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
+        """For each row, the ids of the items that stand in it within the largest edit distance."""
+        out: list[set[int]] = [set() for _ in offsets[1:]]
+        for row, item, first, end in self.windows(text, offsets).tolist():
+            if self.ids[item] not in out[row] and edits_within(self.texts[item].tobytes(), text[first:end].tobytes()) <= self.most[item]:
+                out[row].add(self.ids[item])
+        return [sorted(ids) for ids in out]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``leaked``, the sorted ids of the benchmark items found in its text.
 
-    Case, spaces and punctuation don't count. Null items and those of under
-    ``SEED_BYTES`` letters are not searched; null and empty texts hold none. A
+    Case, spaces and punctuation don't count. Null items and those
+    without letters are not searched; null and empty texts hold none. A
     benchmark of over ``MOST_ITEM_BYTES`` raises an error, to be searched in
     parts. An input column ``leaked`` is replaced.
     """
@@ -126,8 +153,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 def search(column: pa.Array, benchmark: Benchmark) -> Iterator[list[int]]:
     """The sorted ids of the benchmark items found in each text."""
     for _, data, offsets in text_slices(column):
-        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-            yield benchmark.found(_plain(data[a:b]))
+        yield from benchmark.found(*_plain(data, offsets))
 
 
 def run_leak_search(spark: SparkSession, source_dir: str) -> DataFrame:

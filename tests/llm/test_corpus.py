@@ -157,6 +157,26 @@ def test_leaks_with_most_edits_in_one_half(kind):
         assert list(leaks.search(pa.array([text]), leaks.Benchmark([(k, item)]))) == [[k]]
 
 
+@pytest.mark.parametrize("kind", ["substitute", "insert", "delete"])
+def test_leaks_with_edits_all_over(kind):
+    rng = random.Random(kind)
+    items = ["".join(words(400 + k, 80))[: rng.randint(10, 250)] for k in range(40)]
+    spread = [range(5, len(item), 10) for item in items]
+    anywhere = [rng.sample(range(len(item)), len(item) // 10) for item in items]
+    searched = leaks.Benchmark(list(enumerate(items)))
+    for places in (spread, anywhere):
+        texts = ["".join(words(600 + k, 9)) + edited(item, list(at)[: len(item) // 10], kind, rng) + "".join(words(800 + k, 9)) for k, (item, at) in enumerate(zip(items, places))]
+        got = list(leaks.search(pa.array(texts), searched))
+        assert all(k in ids for k, ids in enumerate(got))
+        assert got == [[k for k, item in enumerate(items) if leaks.edits_within(item.encode(), text.encode()) <= len(item) // 10] for text in texts]
+
+
+def test_leaks_of_short_items():
+    searched = leaks.Benchmark([(1, "Yes!"), (2, "What is 16 x 7?"), (3, "?"), (4, "seventeen letters")])
+    texts = ["oh yes", "ye", "s", None, "", "what is 16 x 8", "what is 15 x 8", "Seventeen letters."]
+    assert list(leaks.search(pa.array(texts), searched)) == [[1], [], [], [], [], [2], [], [4]]
+
+
 def test_language_profiles(spark):
     rows = [(i, " ".join(words(i, 80, "abcde" if i % 2 else "vwxyz")), "one" if i % 2 else "two") for i in range(40)]
     table = spark.createDataFrame([*rows, (98, None, "one"), (99, "123 !", "two")], "doc_id long, text string, lang string")
