@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEAST_WORDS = 20
+#: Short enough for boilerplate of one line; a repeated line of fewer words says too little to be a copy.
+LEAST_WORDS = 5
 _WORD = r"[^\x20\x09-\x0D]+"
 
 

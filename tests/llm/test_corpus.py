@@ -112,7 +112,18 @@ def test_lines_keep_every_text_once(docs, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
-def test_line_runs_match_brute_force(spark):
+def test_short_repeated_lines_go(spark):
+    notice = "subscribe to our letter for more news like this"
+    texts = [f"{' '.join(words(40 + k, 12))}\n{notice}\nread more\n{' '.join(words(60 + k, 12))}" for k in range(4)]
+    table = spark.createDataFrame([*enumerate(texts), (9, "a clean text of its own\nread more")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.drop_repeated_lines(table).collect()}
+    assert got.pop(0) == (texts[0], 0) and got.pop(9) == ("a clean text of its own\nread more", 0)
+    # The notice and the short line after it are a repeated run.
+    assert got == {k: (texts[k].replace(f"{notice}\nread more\n", ""), 2) for k in (1, 2, 3)}
+
+
+@pytest.mark.parametrize("least_words", [5, 20])
+def test_line_runs_match_brute_force(spark, least_words):
     rng = random.Random(8)
     pool = [" ".join(words(k, rng.choice([1, 3, 7, 12, 25]))) for k in range(12)] + [" "]
     texts = [[rng.choice(pool) for _ in range(rng.randint(0, 9))] for _ in range(80)]
@@ -122,12 +133,12 @@ def test_line_runs_match_brute_force(spark):
     for doc, text in enumerate(worded):
         for start in range(len(text)):
             for end in range(start + 1, len(text) + 1):
-                if sum(len(line.split()) for line in text[start:end]) >= 20:
+                if sum(len(line.split()) for line in text[start:end]) >= least_words:
                     if (run := tuple(text[start:end])) in seen:
                         gone[doc].update(range(start, end))
                     seen.add(run)
     table = spark.createDataFrame([(k, "\n".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
-    got = {r.doc_id: set(r.dropped) for r in lines.repeated_lines(table).collect()}
+    got = {r.doc_id: set(r.dropped) for r in lines.repeated_lines(table, least_words=least_words).collect()}
     # Equal texts have equal keys, but their places differ by doc_id.
     assert got == {doc: places for doc, places in enumerate(gone) if places}
 
