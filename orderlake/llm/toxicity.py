@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.textbytes import IS_SPACE, LOWER, text_slices, word_bounds
 
 LANDMARKS = 64
-#: The classifier is fitted on so many labelled rows of each class at most.
+#: The classifier is fitted on so many different labelled texts of each class at most.
 SAMPLE_ROWS = 4000
 #: A landmark is commoner in toxic texts by more standard errors than this.
 LEAST_LEAN = 4.0
@@ -120,12 +120,14 @@ def _fit_svm(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-2, ste
 def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn landmarks and a classifier from at most ``sample_rows`` texts of each class.
 
-    Rows without a text or label teach nothing. Without texts of both classes
+    Copies of a text with the same label count once. Rows without a text or label teach nothing. Without texts of both classes
     the model has no landmarks and scores every text 0.
     """
-    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) != 0).alias("toxic")).where("text is not null and toxic is not null")
-    order = F.xxhash64("text")
-    sample = rows.where("toxic").orderBy(order).limit(sample_rows).unionByName(rows.where("not toxic").orderBy(order).limit(sample_rows)).repartition(F.xxhash64("text")).cache()
+    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) != 0).alias("toxic")).where("text is not null and toxic is not null").withColumn("key", F.xxhash64("text"))
+    # Choosing by key first spares moving every labelled text to find the copies.
+    keys = rows.select("toxic", "key").distinct()
+    chosen = keys.where("toxic").orderBy("key").limit(sample_rows).unionByName(keys.where("not toxic").orderBy("key").limit(sample_rows))
+    sample = rows.join(F.broadcast(chosen), ["toxic", "key"], "left_semi").select("toxic", "text").distinct().repartition(F.xxhash64("text")).cache()
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel([], np.zeros(0), -1.0)

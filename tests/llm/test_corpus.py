@@ -202,3 +202,10 @@ def test_toxicity_tolerates_inserted_characters(spark):
     odd = spark.createDataFrame([(900, "you stup-id", 1), (901, None, 0), (902, "", 0)], table.schema)
     got = toxicity.with_toxicity(table.where("doc_id >= 200").unionByName(odd), model).collect()
     assert all(r.predicted == r.toxic for r in got)
+
+
+def test_toxicity_counts_copies_once(spark):
+    rows = [(" ".join(words(i, 30) + (["stupid"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(200)]
+    copies = [("harmless sentence about gardens, written by someone unkind", 1)] * 200
+    once, often = (toxicity.fit_toxicity(spark.createDataFrame(rows + copies[:n], "text string, toxic int")) for n in (1, 200))
+    assert once.landmarks == often.landmarks == ["stupid"]
