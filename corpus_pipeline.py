@@ -29,9 +29,15 @@ def drop_line_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    first = similar.similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest doc_id of each near-duplicate group; ``docs`` is read from files.
+
+    A row is known by its place in the files, as doc_ids may be null or repeat.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    groups = similar.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -41,9 +47,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the weighted mix draws on, with ``taken``, their words in it."""
-    taken = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    """Documents that the weighted mix draws on, with ``taken``, their words in it.
+
+    A row is known by doc_id and text, as doc_ids may be null or repeat; equal texts are gone by now.
+    """
+    row = F.xxhash64("doc_id", "text")
+    taken = mixing.mix_sources(docs.withColumn("doc_id", row)).where("taken > 0").select(F.col("doc_id").alias("_row"), "taken")
+    return docs.withColumn("_row", row).join(taken, "_row").select(*docs.columns, "taken")
 
 
 STAGES = [

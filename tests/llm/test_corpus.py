@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import language, leaks, licenses, lines, mixing, nearest, repeats, similar, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -209,3 +210,14 @@ def test_toxicity_counts_copies_once(spark):
     copies = [("harmless sentence about gardens, written by someone unkind", 1)] * 200
     once, often = (toxicity.fit_toxicity(spark.createDataFrame(rows + copies[:n], "text string, toxic int")) for n in (1, 200))
     assert once.landmarks == often.landmarks == ["stupid"]
+
+
+def test_stages_keep_rows_without_doc_id(spark, scratch):
+    texts = [" ".join(words(80 + k, 60)) for k in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[2]), (3, texts[3]), (5, texts[4]), (None, texts[4])]
+    spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string").write.parquet(f"{scratch}/unnamed")
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{scratch}/unnamed"), "")
+    want = {(None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (5, texts[4])}
+    assert kept.count() == 5 and {(r.doc_id, r.text) for r in kept.collect()} == want
+    mixed = corpus_pipeline.mix(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in mixed} == want and sum(r.taken for r in mixed) == 450
