@@ -175,7 +175,7 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = REPEAT_BY
         begin = (part - 1) * 32768 + 1 if part else 0
         wanted[begin : begin + 32768] |= np.unpackbits(np.frombuffer(bytes(bits), np.uint8), bitorder="little").astype(bool)
     texts = source.mapInArrow(lambda x: _anchor_batches(x, length, wanted), fields + ", bytes binary")
-    rows = durable(texts.join(mixed, ["gram", "around", "doc_id", "text_key", "first", "last"], "left_semi").dropDuplicates(["gram", "around"]))
+    rows = durable(texts.join(mixed, [texts[c].eqNullSafe(mixed[c]) for c in ("gram", "around", "doc_id", "text_key", "first", "last")], "left_semi").dropDuplicates(["gram", "around"]))
     sizes = rows.groupBy("gram").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("long").alias("blocks"))
     placed = rows.join(sizes, "gram").withColumn("block", F.pmod("around", F.col("blocks")))
     # Every two blocks of a large group meet in one task.

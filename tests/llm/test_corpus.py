@@ -212,6 +212,13 @@ def test_toxicity_counts_copies_once(spark):
     assert once.landmarks == often.landmarks == ["stupid"]
 
 
+def test_repeats_without_doc_id(spark):
+    passage = "".join(words(70, 200))[:450]
+    rows = [(None, "".join(words(71, 90)) + passage), (1, passage + "".join(words(72, 90)))]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [450, 450]
+
+
 def test_stages_keep_rows_without_doc_id(spark, scratch):
     texts = [" ".join(words(80 + k, 60)) for k in range(5)]
     rows = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[2]), (3, texts[3]), (5, texts[4]), (None, texts[4])]
