@@ -7,13 +7,16 @@ reruns and any partitioning give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schema as S
 from orderlake.operators.dedupe import keep_first_per_key
 from orderlake.plans.publish import header_with_lead_time, priced_lines
 from orderlake.plans.store import typed_detail, typed_header
+from orderlake.sources.feeds import read_feeds
+from orderlake.sources.keyed import KeyedTable
+from orderlake.sources.tables import TableStore
 
 LANDING = (S.FILE_ID, S.LOADED_AT)
 
@@ -59,33 +62,30 @@ def sales_lines(current_lines: DataFrame, current_headers: DataFrame, publish_pr
     return out.select(*SALES_LINE_COLUMNS)
 
 
-def _merge_current(spark, source_dir: str, target, table: str, incoming: DataFrame, key: str, columns) -> DataFrame:
-    from orderlake.sources.tables import TableStore
+def merge_latest(table: KeyedTable, rows: DataFrame, columns) -> None:
+    """Fold typed rows into a current-state table; only buckets with one of their keys are rewritten.
 
-    target = target or TableStore.for_source(spark, source_dir)
-    combined = incoming
-    if target.exists(table):
-        combined = target.read(table).unionByName(incoming)
-    merged = _latest_per_key(combined, key, columns)
-    target.write(table, merged)
-    return target.read(table)
+    Stored and arriving rows compete under the same latest-load rule, so a
+    repeated or late merge changes nothing that it should not.
+    """
+    rows = rows.where(F.col(table.key).isNotNull())
+    table.update(rows.select(table.key), lambda old: _latest_per_key(rows if old is None else old.unionByName(rows), table.key, columns))
 
 
-def run_current_order_headers(spark, source_dir: str, target=None) -> DataFrame:
-    """Upsert the header feed into ``store_current_order_headers`` and return it.
+def _merged(spark: SparkSession, source_dir: str, target: TableStore | None, name: str, rows: DataFrame, key: str, columns) -> DataFrame:
+    table = KeyedTable(target or TableStore.for_source(spark, source_dir), name, key)
+    merge_latest(table, rows, columns)
+    merged = table.read()
+    return rows.limit(0) if merged is None else merged
 
-    The stored rows and the incoming typed rows compete under the same
-    latest-load rule, so a rerun on the same input changes nothing.
-    """
-    from orderlake.sources.feeds import read_feeds
 
+def run_current_order_headers(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:
+    """Upsert the header feed into ``store_current_order_headers`` and return it."""
     incoming = typed_header(read_feeds(spark, source_dir).header, LANDING)
-    return _merge_current(spark, source_dir, target, "store_current_order_headers", incoming, "SalesOrderID", S.HEADER_COLUMNS)
+    return _merged(spark, source_dir, target, "store_current_order_headers", incoming, "SalesOrderID", S.HEADER_COLUMNS)
 
 
-def run_current_order_lines(spark, source_dir: str, target=None) -> DataFrame:
+def run_current_order_lines(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:
     """Upsert the line feed into ``store_current_order_lines`` and return it."""
-    from orderlake.sources.feeds import read_feeds
-
     incoming = typed_detail(read_feeds(spark, source_dir).detail, LANDING)
-    return _merge_current(spark, source_dir, target, "store_current_order_lines", incoming, "SalesOrderDetailID", S.DETAIL_COLUMNS)
+    return _merged(spark, source_dir, target, "store_current_order_lines", incoming, "SalesOrderDetailID", S.DETAIL_COLUMNS)

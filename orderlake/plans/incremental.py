@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from orderlake import schema as S
 from orderlake.plans import current
-from orderlake.plans.current import LANDING, _latest_per_key
+from orderlake.plans.current import LANDING, merge_latest
 from orderlake.plans.publish import publish_product
 from orderlake.plans.store import store_products, typed_detail, typed_header
 from orderlake.sources.contract import file_contract_report
 from orderlake.sources.feeds import Feeds, read_feeds
+from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.tables import TableStore, checkpoint_dir, pinned
 
 FILE_LOG = "ingest_file_log"
@@ -99,18 +100,16 @@ PRODUCT_ROWS = "product_rows"
 TAKEN = "published_files"
 
 
-def _merge(target: TableStore, table: str, rows: DataFrame, key: str, columns) -> None:
-    combined = rows
-    if target.exists(table):
-        combined = target.read(table).unionByName(rows)
-    target.write(table, _latest_per_key(combined, key, columns))
+def published_lines(target: TableStore) -> KeyedTable:
+    return KeyedTable(target, PUBLISHED, "SalesOrderDetailID")
 
 
 def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, until: dt.datetime | None = None) -> bool:
     """Fold the rows of files not yet taken (landed up to ``until``) into the published lines.
 
     Only lines of touched orders, of touched products, or themselves new are
-    recomputed; the rest of the published table is kept as it is.
+    recomputed, and only the buckets of the published table that hold one of
+    them are rewritten.
     """
     target.ensure_namespace()
     files = feeds.landed_files.select(F.col("file_id").alias("__file"), "landed_at")
@@ -129,35 +128,34 @@ def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, unt
     d_new = pinned(typed_detail(new_rows(feeds.detail), LANDING))
     p_new = pinned(new_rows(feeds.products))
     touched = h_new.select("SalesOrderID").unionByName(d_new.select("SalesOrderID"))
-    if target.exists(LINES):
-        moved = target.read(LINES).join(d_new.select(F.col("SalesOrderDetailID").alias("__d")), F.col("SalesOrderDetailID") == F.col("__d"), "left_semi")
+    headers, lines = KeyedTable(target, HEADERS, "SalesOrderID"), KeyedTable(target, LINES, "SalesOrderDetailID")
+    before = lines.read()
+    if before is not None:
+        moved = before.join(d_new.select(F.col("SalesOrderDetailID").alias("__d")), F.col("SalesOrderDetailID") == F.col("__d"), "left_semi")
         touched = touched.unionByName(moved.select("SalesOrderID"))
     touched = pinned(touched.where(F.col("SalesOrderID").isNotNull()).distinct())
     new_ids = d_new.select("SalesOrderDetailID").where(F.col("SalesOrderDetailID").isNotNull()).distinct()
     products = p_new.select("ProductID").distinct()
 
-    _merge(target, HEADERS, h_new, "SalesOrderID", S.HEADER_COLUMNS)
-    _merge(target, LINES, d_new, "SalesOrderDetailID", S.DETAIL_COLUMNS)
+    merge_latest(headers, h_new, S.HEADER_COLUMNS)
+    merge_latest(lines, d_new, S.DETAIL_COLUMNS)
     if target.exists(PRODUCT_ROWS):
         target.write(PRODUCT_ROWS, target.read(PRODUCT_ROWS).unionByName(p_new))
     else:
         target.write(PRODUCT_ROWS, p_new)
 
-    lines, headers = target.read(LINES), target.read(HEADERS)
     pp = publish_product(store_products(target.read(PRODUCT_ROWS).drop(*LANDING)))
-    affected = (
-        lines.join(touched.withColumnRenamed("SalesOrderID", "__o"), F.col("SalesOrderID") == F.col("__o"), "left_semi")
-        .unionByName(lines.join(products.withColumnRenamed("ProductID", "__p"), F.col("ProductID") == F.col("__p"), "left_semi"))
-        .unionByName(lines.join(new_ids.withColumnRenamed("SalesOrderDetailID", "__n"), F.col("SalesOrderDetailID") == F.col("__n"), "left_semi"))
-        .distinct()
-    )
-    fresh = current.sales_lines(affected, headers, pp)
-    drop_ids = affected.select("SalesOrderDetailID").unionByName(new_ids).distinct().withColumnRenamed("SalesOrderDetailID", "__x")
-    if target.exists(PUBLISHED):
-        kept = target.read(PUBLISHED).join(drop_ids, F.col("SalesOrderDetailID") == F.col("__x"), "left_anti")
-        target.write(PUBLISHED, kept.unionByName(fresh))
-    else:
-        target.write(PUBLISHED, fresh)
+    now = lines.read()
+    if now is not None and headers.exists():
+        affected = pinned(
+            now.join(touched.withColumnRenamed("SalesOrderID", "__o"), F.col("SalesOrderID") == F.col("__o"), "left_semi")
+            .unionByName(now.join(products.withColumnRenamed("ProductID", "__p"), F.col("ProductID") == F.col("__p"), "left_semi"))
+            .unionByName(now.join(new_ids.withColumnRenamed("SalesOrderDetailID", "__n"), F.col("SalesOrderDetailID") == F.col("__n"), "left_semi"))
+            .distinct()
+        )
+        fresh = current.sales_lines(affected, headers.read(), pp)
+        ids = affected.select("SalesOrderDetailID").unionByName(new_ids).distinct()
+        published_lines(target).update(ids, lambda old: fresh if old is None else fresh.unionByName(old.join(ids, "SalesOrderDetailID", "left_anti")))
     target.append(TAKEN, files.select(F.col("__file").alias("file_id"), F.current_timestamp().alias("taken_at")))
     return True
 
@@ -166,6 +164,7 @@ def run_incremental_publish_orders(spark: SparkSession, source_dir: str, target:
     """Bring the published order lines up to date with every loaded row; return them."""
     target = target or TableStore.for_source(spark, source_dir, prefix="incremental")
     publish_increment(spark, read_feeds(spark, source_dir), target)
-    return target.read(PUBLISHED) if target.exists(PUBLISHED) else spark.createDataFrame([], current.sales_lines(
+    published = published_lines(target).read()
+    return published if published is not None else spark.createDataFrame([], current.sales_lines(
         typed_detail(read_feeds(spark, source_dir).detail, LANDING), typed_header(read_feeds(spark, source_dir).header, LANDING), None
     ).schema)

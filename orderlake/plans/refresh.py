@@ -16,21 +16,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schema as S
-from orderlake.operators.quality import duplicate_key_count, key_check_report, orphan_count, row_count_report
+from orderlake.operators.quality import duplicate_key_count, key_check_report, orphan_count
 from orderlake.plans import analysis, publish, store
-from orderlake.plans.current import LANDING
+from orderlake.plans.current import LANDING, current_order_headers, current_order_lines
 from orderlake.sources.contract import ContractError, file_contract_report
 from orderlake.sources.exports import read_csv_exports
 from orderlake.sources.feeds import Feeds, read_feeds
-from orderlake.sources.tables import TableStore
+from orderlake.sources.tables import TableStore, pinned
 
 log = logging.getLogger(__name__)
 
+#: Failing files that an error message names; the report of a landing lists them all.
+SHOWN_FAILURES = 20
+
 STAGES = ("raw_landing", "store_layer", "publish_product", "publish_orders", "analysis")
 STAGE_TABLES = {
     "raw_landing": tuple(S.RAW_TABLES[d] for d in S.DATASETS),
@@ -80,13 +84,18 @@ def store_checks(m_products: DataFrame, m_header: DataFrame, m_detail: DataFrame
 
 
 def fingerprint(feeds: Feeds, source: str) -> str:
-    """A cheap identity of the inputs: the landed-file registry and the feed files."""
-    reg = feeds.landed_files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("file_id", "dataset", "file_name", "landed_at")).alias("h"),
-    ).first()
-    files = sorted(f for ds in S.DATASETS for f in feeds.feed(ds).inputFiles())
-    return f"{source}|{reg['n']}|{reg['h']}|{'|'.join(files)}"
+    """A cheap identity of the inputs: the landed-file registry and the feed files.
+
+    Files are summed up in Spark, which reads no column for it, so no list of
+    them passes through the driver however many have landed.
+    """
+    registry = feeds.landed_files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_id", "dataset", "file_name", "landed_at"))).first()
+    parts = [source, *registry]
+    if not feeds.registry_names_feed_files:
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        for ds in S.DATASETS:
+            parts += feeds.feed(ds).agg(F.count(F.lit(1)), F.sum(F.pmod(file, F.lit(2**31 - 1)))).first()
+    return "|".join(map(str, parts))
 
 
 class Refresh:
@@ -104,10 +113,11 @@ class Refresh:
         result.written.append((name, n))
 
     def raw_landing(self, fp: str, result: RefreshResult) -> None:
-        failures = contract_failures(self.feeds.landed_files).collect()
-        if failures:
-            detail = "; ".join(f"{r['dataset']} file {r['file_id']} is missing {list(r['missing_columns'])}" for r in failures)
-            raise ContractError(f"landed files fail the header contract: {detail}")
+        failures = contract_failures(self.feeds.landed_files)
+        shown = failures.orderBy("dataset", "file_id").limit(SHOWN_FAILURES).collect()
+        if shown:
+            detail = "; ".join(f"{r['dataset']} file {r['file_id']} is missing {list(r['missing_columns'])}" for r in shown)
+            raise ContractError(f"{failures.count()} landed files fail the header contract, among them: {detail}")
         for ds in S.DATASETS:
             self._write(S.RAW_TABLES[ds], self.feeds.feed(ds), fp, result)
 
@@ -160,32 +170,32 @@ class Refresh:
         return result
 
 
-def row_count_audit(spark: SparkSession, feeds: Feeds) -> DataFrame:
-    """Rows each of the ten tables would hold, computed from the inputs.
+def row_count_audit(feeds: Feeds) -> DataFrame:
+    """Rows each of the ten tables would hold, computed from the inputs; check failures are ignored.
 
-    Check failures are ignored. The counts form one lazy plan, so a single
-    action computes all ten.
+    Tables with the same rows share one count, and the order join runs once: on
+    keys, after headers and lines have been counted by them.
     """
-    products = store.store_products(feeds.products)
-    header = store.store_sales_order_header(feeds.header)
-    detail = store.store_sales_order_detail(feeds.detail)
-    pp = publish.publish_product(products)
-    po = publish.publish_orders(detail, header)
-    return row_count_report(
-        spark,
-        [
-            (S.RAW_TABLES[S.PRODUCTS], feeds.products),
-            (S.RAW_TABLES[S.HEADER], feeds.header),
-            (S.RAW_TABLES[S.DETAIL], feeds.detail),
-            (S.STORE_TABLES[S.PRODUCTS], products.select("ProductID")),
-            (S.STORE_TABLES[S.HEADER], header.select("SalesOrderID")),
-            (S.STORE_TABLES[S.DETAIL], detail.select("SalesOrderDetailID")),
-            (S.PUBLISH_PRODUCT, pp.select("ProductID")),
-            (S.PUBLISH_ORDERS, po.select("SalesOrderDetailID")),
-            (S.TOP_COLOR, analysis.top_color_by_year(po, pp)),
-            (S.AVG_LEADTIME, analysis.avg_leadtime_by_category(po, pp)),
-        ],
-    )
+
+    def counts(df: DataFrame, **rows: Column) -> DataFrame:
+        named = [F.struct(F.lit(name).alias("table_name"), n.cast("bigint").alias("row_count")) for name, n in rows.items()]
+        return df.agg(F.array(*named).alias("rows")).select(F.inline("rows"))
+
+    every = F.count(F.lit(1))
+    products = publish.publish_product(store.store_products(feeds.products)).select("ProductID", "ProductCategoryName")
+    headers = store.store_sales_order_header(feeds.header).groupBy("SalesOrderID", F.year("OrderDate").alias("OrderYear")).agg(every.alias("n_headers"))
+    lines = store.store_sales_order_detail(feeds.detail).groupBy("SalesOrderID", "ProductID").agg(every.alias("n_lines"))
+    orders = lines.join(headers, "SalesOrderID").groupBy("OrderYear", "ProductID").agg(F.sum(F.col("n_lines") * F.col("n_headers")).alias("n"))
+    answers = orders.join(products, "ProductID", "left")
+    distinct = lambda name: F.count_distinct(F.struct(name))  # NULL is a group of its own
+    parts = [
+        counts(feeds.products, **{S.RAW_TABLES[S.PRODUCTS]: every}),
+        counts(feeds.header, **{S.RAW_TABLES[S.HEADER]: every, S.STORE_TABLES[S.HEADER]: every}),
+        counts(feeds.detail, **{S.RAW_TABLES[S.DETAIL]: every, S.STORE_TABLES[S.DETAIL]: every}),
+        counts(products, **{S.STORE_TABLES[S.PRODUCTS]: every, S.PUBLISH_PRODUCT: every}),
+        counts(answers, **{S.PUBLISH_ORDERS: F.coalesce(F.sum("n"), F.lit(0)), S.TOP_COLOR: distinct("OrderYear"), S.AVG_LEADTIME: distinct("ProductCategoryName")}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def raw_landing_with_quarantine(feeds: Feeds) -> dict[str, DataFrame]:
@@ -279,24 +289,83 @@ def run_full_refresh(spark: SparkSession, source_dir: str, target: TableStore |
     return result.to_df(spark)
 
 
+ANSWERS = "table_name string, OrderYear int, Color string, Revenue decimal(28,4), ProductCategoryName string, AvgLeadTimeInBusinessDays double"
+
+
+def both_answers(target: TableStore) -> DataFrame:
+    """Both analysis tables as one; ``table_name`` names the answer, columns of the other one are NULL."""
+    parts = [target.read(name).select(F.lit(name).alias("table_name"), "*") for name in (S.TOP_COLOR, S.AVG_LEADTIME)]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.select("table_name", "OrderYear", "Color", "Revenue", "ProductCategoryName", "AvgLeadTimeInBusinessDays")
+
+
 def refresh_from_csv(spark: SparkSession, paths: Mapping[str, str], target: TableStore) -> DataFrame:
     """Rebuild all ten tables from CSV exports and return both answers.
 
-    ``paths`` maps each dataset to its CSV file or folder. ``table_name`` names
-    the answer a row belongs to; columns of the other answer are NULL. A failed
-    stage is logged with its reason, and no rows are returned.
+    ``paths`` maps each dataset to its CSV file or folder. A failed stage is
+    logged with its reason, and no rows are returned.
     """
-    answers = "table_name string, OrderYear int, Color string, Revenue decimal(28,4), ProductCategoryName string, AvgLeadTimeInBusinessDays double"
     try:
         feeds = read_csv_exports(spark, paths)
     except ContractError as err:
         log.error("refresh stopped before landing: %s", err)
-        return spark.createDataFrame([], answers)
+        return spark.createDataFrame([], ANSWERS)
     if not Refresh(spark, feeds, target, "|".join(paths[d] for d in S.DATASETS)).run().ok:
-        return spark.createDataFrame([], answers)
-    parts = [target.read(name).select(F.lit(name).alias("table_name"), "*") for name in (S.TOP_COLOR, S.AVG_LEADTIME)]
-    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    return both.select("table_name", "OrderYear", "Color", "Revenue", "ProductCategoryName", "AvgLeadTimeInBusinessDays")
+        return spark.createDataFrame([], ANSWERS)
+    return both_answers(target)
+
+
+STORE_QUARANTINE = "store_quarantine"
+
+
+def lines_with_faults(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with ``reason``: why a line belongs to no order or product, NULL if it does."""
+    key = lambda parent, name: parent.where(F.col(name).isNotNull()).select(F.col(name), F.lit(True).alias(f"has_{name}")).distinct()
+    joined = lines.join(key(headers, "SalesOrderID"), "SalesOrderID", "left").join(key(products, "ProductID"), "ProductID", "left")
+    reason = (
+        F.when(F.col("SalesOrderID").isNull(), "no SalesOrderID")
+        .when(F.col("has_SalesOrderID").isNull(), "unknown order")
+        .when(F.col("ProductID").isNull(), "no ProductID")
+        .when(F.col("has_ProductID").isNull(), "unknown product")
+    )
+    return joined.select(*lines.columns, reason.alias("reason"))
+
+
+def refresh_with_quarantine(feeds: Feeds, target: TableStore, source: str = "") -> RefreshResult:
+    """Rebuild all ten tables from feeds with faults, setting bad rows aside instead of stopping.
+
+    Rows of files that fail the header contract go to ``raw_quarantine``. Of the
+    rest, orders and lines are merged to their latest version; rows without a
+    key and lines without an order or product go to ``store_quarantine`` with the
+    reason. The five key checks then run on the written store tables.
+    """
+    run, result, fp = Refresh(target.spark, feeds, target, source), RefreshResult(), fingerprint(feeds, source)
+    for name, df in raw_landing_with_quarantine(feeds).items():
+        run._write(name, df, fp, result)
+    raw = {ds: target.read(S.RAW_TABLES[ds]) for ds in S.DATASETS}
+    run._write(S.STORE_TABLES[S.PRODUCTS], store.store_products(raw[S.PRODUCTS].drop(*LANDING)), fp, result)
+    run._write(S.STORE_TABLES[S.HEADER], current_order_headers(raw[S.HEADER]).drop(*LANDING), fp, result)
+    products, headers = target.read(S.STORE_TABLES[S.PRODUCTS]), target.read(S.STORE_TABLES[S.HEADER])
+    lines = pinned(lines_with_faults(current_order_lines(raw[S.DETAIL]).drop(*LANDING), headers, products))
+    run._write(S.STORE_TABLES[S.DETAIL], lines.where("reason IS NULL").drop("reason"), fp, result)
+
+    aside = lambda ds, rows, reason: rows.select(F.lit(ds).alias("dataset"), reason.alias("reason"), F.to_json(F.struct(*[c for c in rows.columns if c != "reason"])).alias("row"))
+    keyless = [aside(ds, raw[ds].where(F.col(S.KEYS[ds]).isNull()), F.lit(f"no {S.KEYS[ds]}")) for ds in (S.HEADER, S.DETAIL)]
+    run._write(STORE_QUARANTINE, reduce(DataFrame.unionByName, [*keyless, aside(S.DETAIL, lines.where("reason IS NOT NULL"), F.col("reason"))]), fp, result)
+
+    failed = [r["check_name"] for r in store_checks(products, headers, target.read(S.STORE_TABLES[S.DETAIL])).collect() if not r["passed"]]
+    if failed:
+        raise ContractError(f"key checks failed after quarantine: {failed}")
+    for stage in STAGES[2:]:
+        getattr(run, stage)(fp, result)
+    return result
+
+
+def run_refresh_with_quarantine(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:
+    """Refresh from feeds with faults and return both answers."""
+    target = target or TableStore.for_source(spark, source_dir, prefix="quarantined")
+    refresh_with_quarantine(read_feeds(spark, source_dir), target, source_dir)
+    return both_answers(target)
 
 
 def run_resume_refresh(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:
@@ -307,7 +376,7 @@ def run_resume_refresh(spark: SparkSession, source_dir: str, target: TableStore
 
 
 def run_row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return row_count_audit(spark, read_feeds(spark, source_dir))
+    return row_count_audit(read_feeds(spark, source_dir))
 
 
 def run_raw_landing_with_quarantine(spark: SparkSession, source_dir: str, target: TableStore | None = None) -> DataFrame:

@@ -42,4 +42,4 @@ def read_csv_exports(spark: SparkSession, paths: Mapping[str, str]) -> Feeds:
     mixed = headers.groupBy("dataset").agg(F.min("header_columns").alias("a"), F.max("header_columns").alias("b")).where("a != b").collect()
     if mixed:
         raise ContractError("files differ in their header: " + "; ".join(f"{r['dataset']} has {r['a']} and {r['b']}" for r in mixed))
-    return Feeds(headers, *[read_csv_raw(spark, paths[dataset]) for dataset in S.DATASETS])
+    return Feeds(headers, *[read_csv_raw(spark, paths[dataset]) for dataset in S.DATASETS], registry_names_feed_files=True)

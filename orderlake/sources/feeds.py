@@ -14,13 +14,15 @@ class Feeds:
     """The landed inputs: the file registry and one feed per dataset.
 
     Feed rows keep the export's text exactly as written, plus the landed
-    ``file_id`` and the ``loaded_at`` write time.
+    ``file_id`` and the ``loaded_at`` write time. ``registry_names_feed_files``
+    says that the registry lists the very files that the feeds are read from.
     """
 
     landed_files: DataFrame
     products: DataFrame
     header: DataFrame
     detail: DataFrame
+    registry_names_feed_files: bool = False
 
     def feed(self, dataset: str) -> DataFrame:
         return {S.PRODUCTS: self.products, S.HEADER: self.header, S.DETAIL: self.detail}[dataset]

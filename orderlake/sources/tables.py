@@ -53,6 +53,7 @@ class TableStore:
         self.fmt = fmt
         self.catalog = catalog
         self.run_id = uuid.uuid4().hex
+        self._made: dict[str, list[str]] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str, root: str | None = None, prefix: str = "sales") -> "TableStore":
@@ -73,17 +74,34 @@ class TableStore:
         at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return at, at.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``; none if it does not exist."""
+        at, fs = self._folder(path)
+        return [f.getPath().getName() for f in fs.listStatus(at) if f.isDirectory()] if fs.exists(at) else []
+
+    def has(self, path: str) -> bool:
+        at, fs = self._folder(path)
+        return fs.exists(at)
+
+    def has_files(self, path: str) -> bool:
+        at, fs = self._folder(path)
+        return any(f.isFile() for f in fs.listStatus(at))
+
+    def make_folder(self, path: str) -> None:
+        at, fs = self._folder(path)
+        fs.mkdirs(at)
+
+    def remove_folder(self, path: str) -> None:
+        at, fs = self._folder(path)
+        fs.delete(at, True)
+
     def _versions(self, name: str) -> str:
         return f"{self.base}/_versions/{name}"
 
     def location(self, name: str) -> str:
         """Folder of the table's latest complete version, or of its appended rows."""
-        at, fs = self._folder(self._versions(name))
-        if fs.exists(at):
-            complete = [f.getPath().getName() for f in fs.listStatus(at) if fs.exists(self._folder(f"{f.getPath()}/{self._done_mark}")[0])]
-            if complete:
-                return f"{self._versions(name)}/{max(complete)}"
-        return f"{self.base}/{name}"
+        complete = [v for v in self.folders(self._versions(name)) if self.has(f"{self._versions(name)}/{v}/{self._done_mark}")]
+        return f"{self._versions(name)}/{max(complete)}" if complete else f"{self.base}/{name}"
 
     @property
     def _done_mark(self) -> str:
@@ -106,6 +124,7 @@ class TableStore:
         self._log(name, fingerprint, "started", None)
         path = f"{self._versions(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.format(self.fmt).save(path)
+        self._made.setdefault(name, []).append(path)
         # The entry only points to the folder, so dropping it removes no data.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.fmt} LOCATION '{path}'")
@@ -113,6 +132,25 @@ class TableStore:
         self._log(name, fingerprint, "done", n)
         return n
 
+    def remove_replaced(self, name: str) -> None:
+        """Delete the versions of table ``name`` that this object wrote and has replaced since.
+
+        Versions of other runs stay: ``replaced_versions`` lists them. Call it
+        once nothing reads the replaced rows any more.
+        """
+        replaced = self.replaced_versions(name)
+        for path in self._made.get(name, []):
+            if path in replaced:
+                self.remove_folder(path)
+
+    def replaced_versions(self, name: str) -> list[str]:
+        """Folders of complete versions of table ``name`` older than its present one.
+
+        A folder newer than that belongs to a write that runs or has failed.
+        """
+        present = self.location(name)
+        return [path for v in sorted(self.folders(self._versions(name))) if (path := f"{self._versions(name)}/{v}") < present]
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to table ``name``, creating it on first use."""
         self.ensure_namespace()
@@ -122,8 +160,7 @@ class TableStore:
         return self.spark.read.format(self.fmt).load(self.location(name))
 
     def exists(self, name: str) -> bool:
-        at, fs = self._folder(self.location(name))
-        return fs.exists(at)
+        return self.has(self.location(name))
 
     def _log(self, name: str, fingerprint: str, state: str, row_count: int | None) -> None:
         row = [(name, self.run_id, fingerprint, state, row_count, dt.datetime.now(dt.timezone.utc))]

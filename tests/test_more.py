@@ -49,7 +49,7 @@ def test_incremental_publish_equals_batch(spark, scratch, data_dir):
         incremental.publish_increment(spark, feeds, target, until=cut)
     assert not incremental.publish_increment(spark, feeds, target)
     want = SalesModel.from_dir(spark, source).sales_lines_current
-    assert rows_of_spark(target.read(incremental.PUBLISHED)) == rows_of_spark(want)
+    assert rows_of_spark(incremental.published_lines(target).read()) == rows_of_spark(want)
 
 
 def test_file_ingest_takes_each_file_once(spark, scratch, data_dir):

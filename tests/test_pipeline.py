@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from compare import rows_of_spark
 from golden import DETAIL_HEADER, GOLDEN_DETAIL, GOLDEN_HEADERS, HEADER_HEADER, write_feeds
 from orderlake import schema as S
 from orderlake.plans import refresh
@@ -143,3 +144,33 @@ def test_csv_keeps_text_as_it_is(spark, scratch):
     rows = [("1", 'a "b", c'), ("2", "back\\slash\\"), ("3", "two\nlines\r\nand more"), ("4", "  spaces "), ("5", '"'), ("6", None), ("7", '\\"')]
     write_csv_raw(spark.createDataFrame(rows, "id string, text string"), f"{scratch}/awkward")
     assert sorted(map(tuple, read_csv_raw(spark, f"{scratch}/awkward").collect())) == rows
+
+
+def test_row_counts_match_the_refreshed_tables(spark, scratch, golden):
+    counts = lambda folder: dict(map(tuple, refresh.run_row_count_audit(spark, folder).collect()))
+    assert counts(golden) == EXPECTED_COUNTS
+    # A repeated header doubles its two lines; an unknown product and a missing date add groups of their own.
+    odd = write_feeds(spark, f"{scratch}/odd_counts", headers=[*GOLDEN_HEADERS, GOLDEN_HEADERS[0]], detail=[*GOLDEN_DETAIL, (99, 10, "1", 1, "1", "0"), (None, 11, "1", None, "1", "0")])
+    assert counts(odd) == EXPECTED_COUNTS | {
+        "raw_sales_order_header": 9, "store_sales_order_header": 9, "raw_sales_order_detail": 11, "store_sales_order_detail": 11, "publish_orders": 11,
+    }
+    none = write_feeds(spark, f"{scratch}/no_rows", [], [], [])
+    assert counts(none) == dict.fromkeys(EXPECTED_COUNTS, 0)
+
+
+def test_refresh_with_quarantine_sets_faults_aside(spark, scratch, golden):
+    faults = [(10, 10, "1", 99, "1", "0"), (99, 11, "1", 1, "1", "0"), (None, 12, "1", 1, "1", "0"), (10, None, "1", 1, "1", "0"), (10, 13, "1", None, "1", "0")]
+    folder = write_feeds(spark, f"{scratch}/faults", headers=[*GOLDEN_HEADERS, GOLDEN_HEADERS[0], (None, *GOLDEN_HEADERS[0][1:])], detail=[*GOLDEN_DETAIL, GOLDEN_DETAIL[0], *faults])
+    target, sound = fresh_store(spark, scratch), fresh_store(spark, scratch)
+    answers = refresh.run_refresh_with_quarantine(spark, folder, target)
+    refresh.run_full_refresh(spark, golden, sound)
+    assert rows_of_spark(answers) == rows_of_spark(refresh.both_answers(sound))
+    for table in S.ALL_TABLES[3:]:
+        assert rows_of_spark(target.read(table)) == rows_of_spark(sound.read(table))
+    reasons = sorted((r["dataset"], r["reason"]) for r in target.read(refresh.STORE_QUARANTINE).collect())
+    assert reasons == [(S.DETAIL, reason) for reason in ("no ProductID", "no SalesOrderDetailID", "no SalesOrderID", "unknown order", "unknown product")] + [(S.HEADER, "no SalesOrderID")]
+    # All rows of a file that fails the contract are set aside, and the refresh still ends.
+    short = write_feeds(spark, f"{scratch}/faulty_file", header_columns={"sales_order_detail": DETAIL_HEADER[:-1]})
+    other = fresh_store(spark, scratch)
+    assert refresh.run_refresh_with_quarantine(spark, short, other).count() == 0
+    assert other.read("raw_quarantine").count() == 9
