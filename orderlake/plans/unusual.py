@@ -35,8 +35,10 @@ def unusual_revenue_days(lines: DataFrame, days: int = HISTORY_DAYS, spreads: in
 
     before = Window.partitionBy("ProductCategoryName").orderBy("OrderDate").rowsBetween(-days, -1)
     judged = every.withColumn("past", F.collect_list("revenue").over(before)).where(F.size("past") == days)
-    judged = judged.withColumn("expected", _median(F.col("past"), days))
-    judged = judged.withColumn("spread", _median(F.transform("past", lambda x: F.abs(x - F.col("expected")).cast("decimal(33,5)")), days))
+    # As a lambda's argument each median is computed once, not once for every value it is compared with.
+    away = lambda median: F.transform("past", lambda x: F.abs(x - median).cast("decimal(33,5)"))
+    level = F.transform(F.array(_median(F.col("past"), days)), lambda median: F.struct(median.alias("expected"), _median(away(median), days).alias("spread")))
+    judged = judged.select("ProductCategoryName", "OrderDate", "revenue", F.inline(level))
     far = (F.col("spread") > 0) & (F.abs(F.col("revenue") - F.col("expected")) > F.col("spread") * spreads)
     return judged.where(far).select("ProductCategoryName", "OrderDate", "revenue", F.col("expected").cast("double").alias("expected"), F.col("spread").cast("double").alias("spread"))
 
