@@ -218,6 +218,6 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = REPEAT_BYT
 
 
 def run_repeat_removal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What is left of every document without its repeated 400-byte strings."""
+    """What is left of every document without its repeated 400-byte strings, also as text; a cut character shows as a replacement sign."""
     cut = remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

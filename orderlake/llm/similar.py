@@ -193,7 +193,8 @@ def _links(docs: DataFrame, text: str) -> DataFrame:
     shingle = Window.partitionBy("shingle")
     prefixes = docs.select(text).mapInArrow(_prefixes, "shingle long, body long, n int")
     shared = prefixes.withColumn("least", F.min("body").over(shingle)).withColumn("most", F.max("body").over(shingle)).where("least != most")
-    support = shared.groupBy("body", "n").agg(F.count_distinct("shingle").alias("support"))
+    # Rows of one shingle stand together here, so repeats go before anything moves, and counts are summed on the way.
+    support = shared.dropDuplicates(["shingle", "body"]).groupBy("body", "n").agg(F.count("*").alias("support"))
     hopeful = durable(support.where(F.col("support") >= F.expr(f"1 + (n * {PERCENT} + 99) div 100 * {MORE_MATCHES} div 100")).select("body"))
     sets = durable(_sets_of(docs, text, hopeful))
     members = durable(_candidates(sets))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.durable import durable
 from orderlake.llm.textbytes import IS_SPACE, LOWER, text_slices, word_bounds
 
 LANDMARKS = 64
@@ -117,17 +118,20 @@ def _fit_svm(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-2, ste
     return w[:-1], float(w[-1])
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn landmarks and a classifier from at most ``sample_rows`` texts of each class.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn landmarks and a classifier from at most ``sample_rows`` different texts of each class.
 
-    Copies of a text with the same label count once. Rows without a text or label teach nothing. Without texts of both classes
-    the model has no landmarks and scores every text 0.
+    Takes (doc_id, text) and (doc_id, toxic). Copies of a text with the same
+    label count once. Rows without a doc_id, text or label teach nothing.
+    Without texts of both classes the model has no landmarks and scores every
+    text 0. Only hashes of texts meet the labels; of the texts themselves just
+    the sample moves.
     """
-    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) != 0).alias("toxic")).where("text is not null and toxic is not null").withColumn("key", F.xxhash64("text"))
-    # Choosing by key first spares moving every labelled text to find the copies.
-    keys = rows.select("toxic", "key").distinct()
-    chosen = keys.where("toxic").orderBy("key").limit(sample_rows).unionByName(keys.where("not toxic").orderBy("key").limit(sample_rows))
-    sample = rows.join(F.broadcast(chosen), ["toxic", "key"], "left_semi").select("toxic", "text").distinct().repartition(F.xxhash64("text")).cache()
+    key = F.xxhash64("text").alias("key")
+    told = labels.where("toxic is not null").select("doc_id", (F.col("toxic") != 0).alias("toxic")).distinct()
+    known = docs.where("text is not null").select("doc_id", key).join(told, "doc_id").groupBy("toxic", "key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = known.where("toxic").orderBy("key").limit(sample_rows).unionByName(known.where("not toxic").orderBy("key").limit(sample_rows))
+    sample = durable(docs.select("doc_id", "text", key).join(F.broadcast(chosen), ["doc_id", "key"]).select("toxic", "text").distinct().repartition(F.xxhash64("text")))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel([], np.zeros(0), -1.0)
@@ -147,7 +151,6 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     by_landmark, most = ToxicityModel(landmarks, np.zeros(0), 0.0).tables()
     features = F.arrow_udf(lambda column: pa.array(list(similarities(column, by_landmark, most)), pa.list_(pa.float32())), "array<float>")
     seen = sample.select(features("text").alias("x"), "toxic").toPandas()
-    sample.unpersist()
     values, axes = np.linalg.eigh(vectors @ vectors.T)
     keep = values > 1e-3
     whiten = axes[:, keep] / np.sqrt(values[keep])
@@ -177,5 +180,5 @@ def run_toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs.where(~held_out), labels)
     return with_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")

@@ -199,7 +199,7 @@ def test_language_profiles(spark):
 def test_toxicity_tolerates_inserted_characters(spark):
     rows = [(i, " ".join(words(i, 30) + (["stupid"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(table.where("doc_id < 200"))
+    model = toxicity.fit_toxicity(table.where("doc_id < 200"), table)
     odd = spark.createDataFrame([(900, "you stup-id", 1), (901, None, 0), (902, "", 0)], table.schema)
     got = toxicity.with_toxicity(table.where("doc_id >= 200").unionByName(odd), model).collect()
     assert all(r.predicted == r.toxic for r in got)
@@ -208,7 +208,8 @@ def test_toxicity_tolerates_inserted_characters(spark):
 def test_toxicity_counts_copies_once(spark):
     rows = [(" ".join(words(i, 30) + (["stupid"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(200)]
     copies = [("harmless sentence about gardens, written by someone unkind", 1)] * 200
-    once, often = (toxicity.fit_toxicity(spark.createDataFrame(rows + copies[:n], "text string, toxic int")) for n in (1, 200))
+    tables = (spark.createDataFrame([(i, *row) for i, row in enumerate(rows + copies[:n])], "doc_id long, text string, toxic int") for n in (1, 200))
+    once, often = (toxicity.fit_toxicity(table, table) for table in tables)
     assert once.landmarks == often.landmarks == ["stupid"]
 
 
