@@ -14,46 +14,80 @@ from pyspark.sql import functions as F
 from orderlake.llm import language, leaks, lines, mixing, similar
 
 
+#: A document that keeps less than this share of its text after line removal is a near copy of others.
+LEAST_LEFT = 0.25
+
+
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one struct ``_rest``, where their names cannot clash with an operator's own."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select(*[F.col(c) if c in used else F.col(f"_rest.`{c}`").alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told, with ``lang`` filled in where it was missing.
+
+    Null and empty texts and those without any letter go. Where no document has
+    a language there is nothing to learn from, and all stay as they are.
+    """
     profiles = language.learn_profiles(docs)
-    return language.with_language(docs, profiles).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    if profiles.empty:
+        return docs
+    told = language.with_language(_packed(docs, "text", "lang"), profiles).where(F.col("lang_pred") != language.UNDETERMINED)
+    return _unpacked(told.withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "text", "lang")
 
 
 def drop_line_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Later copies of line runs go, and with them documents that were nothing else."""
-    cut = lines.drop_repeated_lines(docs)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    """Later copies of line runs go, and with them documents of which under a quarter is left.
+
+    What is left of a near copy are its few changed lines, which say nothing by
+    themselves; the document that it copies stays whole. Null and blank texts stay.
+    """
+    whole = F.length("text")
+    rows = _packed(docs, "doc_id", "text").withColumn("_rest", F.struct(F.col("_rest"), whole.alias("length")))
+    cut = lines.drop_repeated_lines(rows).where((F.col("n_removed") == 0) | (F.length("text") >= F.col("_rest.length") * LEAST_LEFT))
+    cut = _unpacked(cut.withColumn("_rest", F.col("_rest._rest")), docs, "doc_id", "text")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group; ``docs`` is read from files.
 
     A row is known by its place in the files, as doc_ids may be null or repeat.
+    Null and empty texts are like no other and stay.
     """
-    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = docs.select(place.alias("_row"), "doc_id", "text")
     groups = similar.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    packed = docs.select(place.alias("_row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
+    return packed.join(kept, "_row", "left_semi").select("_doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without any benchmark item."""
+    """Documents without any benchmark item; null and empty texts hold none."""
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    return leaks.with_leaks(docs, benchmark).where(F.size("leaked") == 0).select(*docs.columns)
+    return _unpacked(leaks.with_leaks(_packed(docs, "text"), benchmark).where(F.size("leaked") == 0), docs, "text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the weighted mix draws on, with ``taken``, their words in it.
+    """Documents that the weighted mix draws on, with ``taken``, their words in it; an input column of that name is replaced.
 
-    A row is known by doc_id and text, as doc_ids may be null or repeat; equal texts are gone by now.
+    A row is known by doc_id and text, as doc_ids may be null or repeat; equal
+    texts are gone by now. Texts without words are never drawn.
     """
-    row = F.xxhash64("doc_id", "text")
-    taken = mixing.mix_sources(docs.withColumn("doc_id", row)).where("taken > 0").select(F.col("doc_id").alias("_row"), "taken")
-    return docs.withColumn("_row", row).join(taken, "_row").select(*docs.columns, "taken")
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    sources = docs.select(row.alias("doc_id"), "text", "source")
+    taken = mixing.mix_sources(sources).where("taken > 0").select(F.col("doc_id").alias("_row"), F.col("taken").alias("_taken"))
+    kept = [c for c in docs.columns if c != "taken"]
+    packed = docs.select(row, F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_doc"))
+    return packed.join(taken, "_row").select("_doc.*", F.col("_taken").alias("taken"))
 
 
 STAGES = [
