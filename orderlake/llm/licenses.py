@@ -19,20 +19,20 @@ _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: (phrase, keyword, label) of phrases that are always reported, whatever else is found around them.
 BASE_PHRASES = (("cc by", "cc", "cc-by"), ("general public license", "general", "gpl"), ("all rights reserved", "reserved", "reserved"))
 
-#: label: (keyword, expression for the license's name as words).
+#: label: (keywords, expression for the license's name as words). The name may stand joined to its version, so each joined form is a keyword too.
 LICENSES = {
     "0bsd": ("0bsd", "0bsd|bsd zero clause"),
     "aal": ("attribution", "attribution assurance"),
     "afl": ("academic", "academic free(?: license)?(?: v?[123](?: [012])?)?"),
     "agpl": ("affero", "(?:gnu )?affero general public"),
-    "agpl-id": ("agpl", "agpl(?: ?v?3(?: 0)?)?"),
+    "agpl-id": ("agpl agplv3 agpl3", "agpl(?: ?v?3(?: 0)?)?"),
     "apache-1.1": ("apache", "apache (?:software )?(?:license )?(?:version )?1 1"),
     "apache-2.0": ("apache", "apache (?:software )?(?:license )?(?:version )?v?2(?: 0)?"),
     "apache": ("apache", "apache(?: software)?"),
     "apsl": ("apple", "apple public source"),
     "artistic": ("artistic", "artistic(?: license)?(?: [12] 0)?"),
     "beerware": ("beerware", "beerware"),
-    "bsd-2-clause": ("bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)"),
+    "bsd-2-clause": ("bsd freebsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)"),
     "bsd-3-clause": ("bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
     "bsd-4-clause": ("bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
     "bsd": ("bsd", "bsd"),
@@ -64,8 +64,8 @@ LICENSES = {
     "eupl": ("eupl", "eupl(?: 1 [012])?"),
     "eupl-name": ("european", "european union public"),
     "fdl": ("documentation", "(?:gnu )?free documentation"),
-    "gpl-2.0": ("gpl", "(?:gnu )?gpl ?v?2(?: 0)?(?: or later| only)?"),
-    "gpl-3.0": ("gpl", "(?:gnu )?gpl ?v?3(?: 0)?(?: or later| only)?"),
+    "gpl-2.0": ("gpl gplv2 gpl2", "(?:gnu )?gpl ?v?2(?: 0)?(?: or later| only)?"),
+    "gpl-3.0": ("gpl gplv3 gpl3", "(?:gnu )?gpl ?v?3(?: 0)?(?: or later| only)?"),
     "gpl-id": ("gpl", "(?:gnu )?gpl"),
     "gpl": ("general", "(?:gnu )?general public"),
     "hpnd": ("historical", "historical permission notice"),
@@ -73,7 +73,7 @@ LICENSES = {
     "ijg": ("jpeg", "independent jpeg group"),
     "isc": ("isc", "isc"),
     "lgpl": ("lesser", "(?:gnu )?lesser general public"),
-    "lgpl-id": ("lgpl", "(?:gnu )?lgpl ?(?:v?[23](?: [01])?)?"),
+    "lgpl-id": ("lgpl lgplv2 lgplv3 lgpl2 lgpl3", "(?:gnu )?lgpl ?(?:v?[23](?: [01])?)?"),
     "lgpl-library": ("library", "(?:gnu )?library general public"),
     "libpng": ("libpng", "libpng"),
     "lppl": ("latex", "latex project public"),
@@ -81,6 +81,7 @@ LICENSES = {
     "mit-x11": ("x11", "(?:mit )?x11"),
     "mpl-1.1": ("mozilla", "mozilla public(?: license)?(?: version)? 1 [01]"),
     "mpl-2.0": ("mozilla", "mozilla public(?: license)?(?: version)? 2 0"),
+    "mpl-2.0-id": ("mpl mplv2 mpl2", "mpl ?v?2(?: 0)?"),
     "mpl": ("mozilla", "mozilla public"),
     "ms-pl": ("microsoft", "microsoft (?:public|reciprocal)"),
     "ncsa": ("illinois", "university of illinois ncsa(?: open source)?"),
@@ -133,9 +134,9 @@ _LEVELS = (1, 2, 3)
 def signature_rules() -> list[tuple[str, str, str, int, float, bool]]:
     """All rules as (label, keyword, expression, priority, score, base phrase)."""
     rules = [(label, keyword, phrase, 0, 0.5, True) for phrase, keyword, label in BASE_PHRASES]
-    for label, (keyword, name) in LICENSES.items():
+    for label, (keywords, name) in LICENSES.items():
         shown = label.removesuffix("-name").removesuffix("-id").removesuffix("-library")
-        rules += [(shown, keyword, f"{before}(?:{name}){after}", priority, score, False) for priority, score, before, after in FORMS]
+        rules += [(shown, keyword, f"{before}(?:{name}){after}", priority, score, False) for keyword in keywords.split() for priority, score, before, after in FORMS]
     return rules + [(*notice, False) for notice in NOTICES]
 
 

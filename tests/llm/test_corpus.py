@@ -83,6 +83,50 @@ def test_license_phrases(spark):
     assert got[3].n_base == 0 and got[4].labels == "mit" and got[4].score == 1.0
 
 
+def test_license_names_joined_to_versions(spark):
+    # Made-up notices.
+    want = {
+        "licensed under the GPLv3": "gpl-3.0", "AGPLv3 license": "agpl", "released under LGPLv2.1": "lgpl", "FreeBSD license": "bsd-2-clause",
+        "covered by GPL2": "gpl-2.0", "distributed under the MPLv2": "mpl-2.0", "licensed under GPL v3, see the GPLv3 license": "gpl-3.0", "my gplv3x thing": "",
+    }
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert {list(want)[r.doc_id]: r.labels for r in got} == want
+
+
+def test_license_base_phrases_match_brute_force(spark):
+    rng, parts = random.Random(9), ["cc", "by", "CC-BY", "general", "public", "license", "All", "rights", "reserved", "é", ".", "x", "\n"]
+    texts = [rng.choice(["", " "]).join(rng.choice([" ", "-", "\t"]) + rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(300)]
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    want = {}
+    for i, text in enumerate(texts):
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), text))
+        places = [(at, label) for phrase, label in phrases.items() for at in range(len(found)) if tuple(found[at : at + len(phrase)]) == phrase]
+        starts = [at for at, _ in places]
+        want[i] = (len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:6] for r in got} == want
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_similar_groups_match_brute_force(spark, nothing):
+    rng, base = random.Random(4), [words(60 + k, 60) for k in range(6)]
+    texts = []
+    for _ in range(90):
+        copy = list(rng.choice(base))
+        for _ in range(rng.choice([0, 1, 1, 2, 3, 5])):
+            copy[rng.randrange(len(copy))] = rng.choice("qrst")
+        texts.append(" ".join(copy[rng.randint(0, 8) :]))
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = similar.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
 def test_mix_meets_targets(docs, nothing):
     got = mixing.mix_sources(docs, block_words=16).collect()
     assert len(got) == docs.count() and all(0 <= r.taken <= 2 * r["size"] for r in got)
