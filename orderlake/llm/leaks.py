@@ -12,13 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.textbytes import LOWER, RangeHash, text_slices
 
 #: Largest edit distance, as a percentage of the item's length.
 EDIT_PERCENT = 10
+#: Items with fewer letters and digits say too little: answers like "No" stand in many clean texts.
+LEAST_LETTERS = 16
 #: Length of the runs counted in a window; an edit changes as many of them at most.
 RUN_BYTES = 5
 #: Places of windows looked at together.
@@ -130,15 +132,26 @@ class Benchmark:
         return [sorted(ids) for ids in out]
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
+def _letters(item: str) -> Column:
+    """Letters and digits of an item, counted as the search compares them."""
+    return F.length(F.regexp_replace(F.col(item), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", ""))
+
+
+def short_items(benchmark: DataFrame, item: str = "text", least_letters: int = LEAST_LETTERS) -> DataFrame:
+    """The rows of ``benchmark`` that ``with_leaks`` leaves out: null items and those too short to tell a leak."""
+    return benchmark.where(F.coalesce(_letters(item), F.lit(0)) < least_letters)
+
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text", least_letters: int = LEAST_LETTERS) -> DataFrame:
     """Every row of ``docs`` with ``leaked``, the sorted ids of the benchmark items found in its text.
 
-    Case, spaces and punctuation don't count. Null items and those
-    without letters are not searched; null and empty texts hold none. A
-    benchmark of over ``MOST_ITEM_BYTES`` raises an error, to be searched in
-    parts. An input column ``leaked`` is replaced.
+    Case, spaces and punctuation don't count. Null items and those with fewer
+    letters and digits than ``least_letters`` are not searched; ``short_items``
+    lists them. Null and empty texts hold none. A benchmark of over
+    ``MOST_ITEM_BYTES`` raises an error, to be searched in parts. An input
+    column ``leaked`` is replaced.
     """
-    items = benchmark.where(F.col(item).isNotNull() & F.col(item_id).isNotNull()).select(F.col(item_id).cast("long"), item).distinct()
+    items = benchmark.where((_letters(item) >= least_letters) & F.col(item_id).isNotNull()).select(F.col(item_id).cast("long"), item).distinct()
     if (items.agg(F.sum(F.octet_length(item))).first()[0] or 0) > MOST_ITEM_BYTES:
         raise ValueError("the benchmark is too large for one search; pass it in parts")
     searched = Benchmark([tuple(row) for row in items.orderBy(item_id, item).collect()])

@@ -233,6 +233,14 @@ def test_leaks_of_short_items():
     assert list(leaks.search(pa.array(texts), searched)) == [[1], [], [], [], [], [2], [], [4]]
 
 
+def test_short_items_flag_no_clean_text(spark):
+    benchmark = spark.createDataFrame([(1, "No"), (2, "Yes"), (3, None), (4, " ?! "), (5, "Which river is the longest?")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "I know the answer"), (2, "eyes are blue"), (3, "which river, is the longest")], "doc_id long, text string")
+    assert {r.doc_id: r.leaked for r in leaks.with_leaks(docs, benchmark).collect()} == {1: [], 2: [], 3: [5]}
+    assert sorted(r.item_id for r in leaks.short_items(benchmark).collect()) == [1, 2, 3, 4]
+    assert leaks.with_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_language_profiles(spark):
     rows = [(i, " ".join(words(i, 80, "abcde" if i % 2 else "vwxyz")), "one" if i % 2 else "two") for i in range(40)]
     table = spark.createDataFrame([*rows, (98, None, "one"), (99, "123 !", "two")], "doc_id long, text string, lang string")
