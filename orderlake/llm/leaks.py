@@ -8,13 +8,14 @@ their exact edit distance. No step loses a copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.durable import durable
 from orderlake.llm.textbytes import LOWER, RangeHash, text_slices
 
 #: Largest edit distance, as a percentage of the item's length.
@@ -25,8 +26,8 @@ LEAST_LETTERS = 16
 RUN_BYTES = 5
 #: Places of windows looked at together.
 MOST_PLACES = 1 << 20
-#: Items are held by every task; a larger benchmark is searched in several runs.
-MOST_ITEM_BYTES = 64 << 20
+#: Items are held by every task; a larger benchmark is searched in parts of about this size.
+PART_BYTES = 64 << 20
 
 #: Letters and digits of any script; all else is left out before comparing.
 _KEPT = np.zeros(256, bool)
@@ -142,25 +143,33 @@ def short_items(benchmark: DataFrame, item: str = "text", least_letters: int = L
     return benchmark.where(F.coalesce(_letters(item), F.lit(0)) < least_letters)
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text", least_letters: int = LEAST_LETTERS) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text", least_letters: int = LEAST_LETTERS, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every row of ``docs`` with ``leaked``, the sorted ids of the benchmark items found in its text.
 
     Case, spaces and punctuation don't count. Null items and those with fewer
     letters and digits than ``least_letters`` are not searched; ``short_items``
     lists them. Null and empty texts hold none. A benchmark of over
-    ``MOST_ITEM_BYTES`` raises an error, to be searched in parts. An input
-    column ``leaked`` is replaced.
+    ``part_bytes`` is searched in parts, one after another, so that no task
+    holds more. An input column ``leaked`` is replaced.
     """
     items = benchmark.where((_letters(item) >= least_letters) & F.col(item_id).isNotNull()).select(F.col(item_id).cast("long"), item).distinct()
-    if (items.agg(F.sum(F.octet_length(item))).first()[0] or 0) > MOST_ITEM_BYTES:
-        raise ValueError("the benchmark is too large for one search; pass it in parts")
-    searched = Benchmark([tuple(row) for row in items.orderBy(item_id, item).collect()])
-
+    parts = 1 + (items.agg(F.sum(F.octet_length(item))).first()[0] or 0) // part_bytes
+    part = F.pmod(F.xxhash64(item_id, item), F.lit(parts))
+    found = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "leaked"], F.array().cast("array<long>").alias("leaked"))
+    for k in range(parts):
+        searched = Benchmark([tuple(row) for row in items.where(part == k).orderBy(item_id, item).collect()])
+        ids = F.arrow_udf(_leaked_items(searched), "array<long>")(F.col(text))
+        found = found.withColumn("leaked", F.array_sort(F.array_union("leaked", ids)) if parts > 1 else ids)
+        if k < parts - 1:
+            found = durable(found)
+    return found
+
+
+def _leaked_items(benchmark: Benchmark) -> Callable[[pa.Array], pa.Array]:
     def leaked(column: pa.Array) -> pa.Array:
-        return pa.array(list(search(column, searched)), pa.list_(pa.int64()))
+        return pa.array(list(search(column, benchmark)), pa.list_(pa.int64()))
 
-    kept = [c for c in docs.columns if c != "leaked"]
-    return docs.select(*kept, F.arrow_udf(leaked, "array<long>")(F.col(text)).alias("leaked"))
+    return leaked
 
 
 def search(column: pa.Array, benchmark: Benchmark) -> Iterator[list[int]]:

@@ -241,6 +241,15 @@ def test_short_items_flag_no_clean_text(spark):
     assert leaks.with_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_large_benchmark_is_searched_in_parts(spark):
+    # Made-up items, each in one document, and one document with all of them.
+    items = [(i, f"item {i} asks for the {i * 7919} th word of the long made up list {i * 104729}") for i in range(12)]
+    docs = spark.createDataFrame([*items, (99, " / ".join(t for _, t in items)), (100, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = ({r.doc_id: r.leaked for r in leaks.with_leaks(docs, benchmark, part_bytes=n).collect()} for n in (1 << 20, 300))
+    assert parts == whole and parts[99] == list(range(12)) and parts[100] == []
+
+
 def test_language_profiles(spark):
     rows = [(i, " ".join(words(i, 80, "abcde" if i % 2 else "vwxyz")), "one" if i % 2 else "two") for i in range(40)]
     table = spark.createDataFrame([*rows, (98, None, "one"), (99, "123 !", "two")], "doc_id long, text string, lang string")
