@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.durable import durable
@@ -161,10 +161,12 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = REPEAT_BY
     """(doc_id, text_key, start, end): byte ranges covered by strings of ``length`` that start elsewhere too."""
     source = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     fields = "doc_id long, text_key long, gram long, around long, first long, last long, at long"
-    found = source.mapInArrow(lambda x: _anchor_batches(x, length, None), fields)
-    gram = Window.partitionBy("gram")
-    counted = found.withColumn("copies", F.count("*").over(Window.partitionBy("gram", "around"))).withColumn("mixed", F.min("around").over(gram) != F.max("around").over(gram))
-    seen = durable(counted.where("copies > 1 or mixed"))
+    found = durable(source.mapInArrow(lambda x: _anchor_batches(x, length, None), fields))
+    # Counts are summed before they move, so that a very common string fills no task.
+    counts = found.groupBy("gram", "around").agg(F.count("*").alias("copies"))
+    mixed_grams = counts.groupBy("gram").agg((F.min("around") != F.max("around")).alias("mixed"))
+    repeated = counts.join(mixed_grams, "gram").where("copies > 1 or mixed")
+    seen = durable(found.join(repeated, ["gram", "around"]))
     # Equal surroundings repeat as a whole. One row stands for them among the different ones.
     whole = seen.where("copies > 1").select("doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     mixed = seen.where("mixed").groupBy("gram", "around").agg(F.min(F.struct("doc_id", "text_key", "first", "last")).alias("x")).select("gram", "around", "x.*")
