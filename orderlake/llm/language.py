@@ -132,7 +132,8 @@ def with_language(docs: DataFrame, profiles: pd.DataFrame, text: str = "text") -
             scores.append(1 - float(away[best]) / (PROFILE_SIZE * len(top)))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    guess = F.arrow_udf(predict, "lang_pred string, score double")
+    # Marked so that a filter on the result does not predict a second time.
+    guess = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, guess(F.col(text)).alias("_guess")).select(*kept, "_guess.lang_pred", "_guess.score")
 
