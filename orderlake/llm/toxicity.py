@@ -1,10 +1,11 @@
 """Toxicity by a subsequence string kernel and a support vector machine.
 
 Two words are alike as far as they share three-letter subsequences in which
-one character may stand between neighbours, at a discount. So ``s.t.u.p.i.d``
-and ``stuupid`` are still like ``stupid``. A text's similarity to a landmark
-word is that of its most similar word. Nystroem features over learned
-landmarks feed a linear support vector machine.
+one letter may stand between neighbours, at a discount; a word's start counts
+as a letter, and signs are skipped. So ``s.t.u.p.i.d`` equals ``stupid``, and
+``stuupid`` is still like it. A text's similarity to a landmark word is that of
+its most similar word. Nystroem features over learned landmarks feed a linear
+support vector machine.
 """
 
 from __future__ import annotations
@@ -28,28 +29,47 @@ LEAST_LEAN = 4.0
 LEAST_SIMILARITY = 0.35
 #: Places of the second and third letter after the first, and the discount for skipped characters.
 GAPS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (2, 4, 0.25))
+#: The same for a word's start, its first letter and a letter after it.
+START_GAPS = ((1, 2.0), (2, 1.0))
+#: Similarities are raised to this power (again a kernel), so that a few shared syllables count for little.
+POWER = 2
 
-#: Letters, digits, bytes of other letters and other signs, in five bits.
-_CLASS = np.full(256, 31, np.int32)
-_CLASS[97:123] = np.arange(1, 27)
-_CLASS[48:58] = 27
-_CLASS[128:] = 28 + np.arange(128) % 3
+#: Letters of any script are told apart, digits are not. 0 is a word's start.
+_CLASS = np.arange(256)
+_CLASS[48:58] = 1
+#: The code of three letters combines one random number for each.
+_NUMBERS = np.random.default_rng(5).integers(0, 1 << 15, (3, 256))
 
 
-def _codes(data: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+#: Signs inside words are skipped, and so is the first byte of longer characters, which many letters of a script share.
+_KEPT = IS_SPACE.copy()
+_KEPT[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 192)]] = True
+
+
+def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text that tell words apart, and the offsets among them."""
+    kept = _KEPT[data]
+    return data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
+def _codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
     """(place, code, weight) of every subsequence; ``ends`` holds the end of each byte's word."""
     kind = _CLASS[LOWER[data]]
+    first, second, third = _NUMBERS
     out = []
-    for second, third, weight in GAPS:
-        places = np.flatnonzero(np.arange(third, len(data) + third) < ends)
-        out.append((places, kind[places] << 10 | kind[places + second] << 5 | kind[places + third], weight))
+    for c, weight in START_GAPS:
+        places = starts[starts + c < ends[starts]]
+        out.append((places, first[0] ^ second[kind[places]] ^ third[kind[places + c]], weight))
+    for b, c, weight in GAPS:
+        places = np.flatnonzero(np.arange(c, len(data) + c) < ends)
+        out.append((places, first[kind[places]] ^ second[kind[places + b]] ^ third[kind[places + c]], weight))
     return out
 
 
 def _word_vector(word: str) -> np.ndarray:
-    data = np.frombuffer(word.encode(), np.uint8)
+    data, _ = _letters(np.frombuffer(word.encode(), np.uint8), 0)
     vector = np.zeros(1 << 15)
-    for _, codes, weight in _codes(data, np.full(len(data), len(data))):
+    for _, codes, weight in _codes(data, np.zeros(min(1, len(data)), int), np.full(len(data), len(data))):
         np.add.at(vector, codes, weight)
     return vector
 
@@ -73,13 +93,14 @@ def similarities(column: pa.Array, by_landmark: np.ndarray, most: np.ndarray) ->
     """For each text and landmark, the similarity (0 to 1) of the text's most similar word."""
     out = np.zeros((len(column), by_landmark.shape[1]), np.float32)
     for row, data, offsets in text_slices(column):
+        data, offsets = _letters(data, offsets)
         starts, ends, rows = word_bounds(~IS_SPACE[data], offsets)
         if not len(starts) or not len(most):
             continue
         end_of = np.zeros(len(data), np.int64)
         end_of[starts] = ends - np.concatenate([[0], ends[:-1]])
         end_of = np.cumsum(end_of)
-        codes = _codes(data, end_of)
+        codes = _codes(data, starts, end_of)
         bound, squares = np.zeros(len(data) + 1), np.zeros(len(data) + 1)
         for places, code, weight in codes:
             bound[places + 1] += weight * most[code]
@@ -101,7 +122,7 @@ def similarities(column: pa.Array, by_landmark: np.ndarray, most: np.ndarray) ->
         kernel /= length[near, None]
         kernel[kernel < LEAST_SIMILARITY] = 0
         np.maximum.at(out, row + rows[near], np.minimum(kernel, 1))
-    return out
+    return out**POWER
 
 
 def _fit_svm(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-2, steps: int = 500) -> tuple[np.ndarray, float]:
@@ -151,7 +172,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     by_landmark, most = ToxicityModel(landmarks, np.zeros(0), 0.0).tables()
     features = F.arrow_udf(lambda column: pa.array(list(similarities(column, by_landmark, most)), pa.list_(pa.float32())), "array<float>")
     seen = sample.select(features("text").alias("x"), "toxic").toPandas()
-    values, axes = np.linalg.eigh(vectors @ vectors.T)
+    values, axes = np.linalg.eigh((vectors @ vectors.T) ** POWER)
     keep = values > 1e-3
     whiten = axes[:, keep] / np.sqrt(values[keep])
     weights, bias = _fit_svm(np.stack(seen["x"].to_list()).astype(float) @ whiten, seen["toxic"].to_numpy(bool))

@@ -261,11 +261,21 @@ def test_toxicity_tolerates_inserted_characters(spark):
     rows = [(i, " ".join(words(i, 30) + (["stupid"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(table.where("doc_id < 200"), table)
-    odd = spark.createDataFrame([(900, "you stup-id", 1), (901, None, 0), (902, "", 0)], table.schema)
+    odd = spark.createDataFrame([(900, "you stup-id", 1), (903, "S.t.u.p.i.d!", 1), (901, None, 0), (902, "", 0)], table.schema)
     got = toxicity.with_toxicity(table.where("doc_id >= 200").unionByName(odd), model).collect()
     assert all(r.predicted == r.toxic for r in got)
 
 
+def test_toxicity_tells_accented_words_apart(spark):
+    # Made-up words: the insult differs from the harmless ones in accents or in the order of its syllables alone.
+    harmless = ["gôlevùn", "gölevûn", "levùngó", "vùngóle"]
+    rows = [(i, " ".join([*words(i, 30), harmless[i % 4], *(["gólevùn"] if i % 3 == 0 else [])]), int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.where("doc_id < 200"), table)
+    got = toxicity.with_toxicity(table.where("doc_id >= 200"), model).collect()
+    assert len(got) == 100 and all(r.predicted == r.toxic for r in got)
+
+
 def test_toxicity_counts_copies_once(spark):
     rows = [(" ".join(words(i, 30) + (["stupid"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(200)]
     copies = [("harmless sentence about gardens, written by someone unkind", 1)] * 200
