@@ -10,12 +10,11 @@ tree the same length.
 from __future__ import annotations
 
 import heapq
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +22,12 @@ from orderlake.llm.durable import durable
 
 PAGE_ROWS = 256
 FANOUT = 32
-TREE_ROWS = 8192
-QUERY_BLOCK_ROWS = 4096
+#: Vector components that one tree holds at most.
+TREE_NUMBERS = 1 << 22
+#: A table too small for so many trees is still dealt over them, if each gets this many rows.
+LEAST_TREES, SMALL_TREE_ROWS = 16, 8192
+QUERY_ROWS = 1024
+NO_SCORE, NO_ID = -np.iinfo(np.int64).max, np.iinfo(np.int64).max
 
 
 @dataclass
@@ -66,45 +69,73 @@ class MTree:
             [self._page(rows[g], apart[g, k]) for k, g in groups],
         )
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k best (score, id), ties to the smaller id, without ``query_id`` itself."""
-        square = float((query.astype(float) ** 2).sum())
-        slack = 1e-6 * (1 + square**0.5 + self.longest**0.5)
-        best_scores, best_ids, reach = np.zeros(0, np.int64), np.zeros(0, np.int64), np.inf
-        heap: list[tuple[float, int, float | None, Page]] = [(0.0, 0, None, self.root)]
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, ids and scores of each query's k best, ties to the smaller id, without the query itself.
+
+        The queries go through the tree together, pages near most of them first;
+        a query leaves out every page and row that its k best so far rule out.
+        """
+        squares = (queries.astype(float) ** 2).sum(axis=1)
+        # Floating-point products are exact as long as no sum can pass 2**53.
+        kind = float if squares.max(initial=0) * self.longest < 2.0**104 else np.int64
+        asked_for, vectors = queries.astype(kind), self.vectors.astype(kind, copy=False)
+        slack = 1e-6 * (1 + squares**0.5 + self.longest**0.5)
+        scores, ids = np.full((len(queries), k), NO_SCORE), np.full((len(queries), k), NO_ID)
+        reach = np.full(len(queries), np.inf)
+        everyone = np.arange(len(queries))
+        heap: list[tuple[float, int, np.ndarray, np.ndarray, np.ndarray | None, Page]] = [(0.0, 0, everyone, np.zeros(len(queries)), None, self.root)]
         pushed = 1
-        while heap and heap[0][0] <= reach + slack:
-            _, _, from_parent, page = heapq.heappop(heap)
-            near = slice(None)
+        while heap:
+            _, _, asked, least, from_parent, page = heapq.heappop(heap)
+            still = least <= reach[asked] + slack[asked]
+            asked = asked[still]
+            if not len(asked):
+                continue
+            near = np.arange(len(page.rows))
             if from_parent is not None:
                 covering = page.radii if page.radii is not None else 0.0
-                near = np.abs(from_parent - page.to_parent) - covering <= reach + slack
+                limit = (reach[asked] + slack[asked])[:, None]
+                near = np.flatnonzero((np.abs(from_parent[still][:, None] - page.to_parent) - covering <= limit).any(axis=0))
             rows = page.rows[near]
-            scores = self.vectors[rows] @ query
+            products = asked_for[asked] @ vectors[rows].T
             if page.children is None:
-                other = self.ids[rows] != query_id
-                best_scores, best_ids = np.concatenate([best_scores, scores[other]]), np.concatenate([best_ids, self.ids[rows][other]])
-                order = np.lexsort([best_ids, -best_scores])[:k]
-                best_scores, best_ids = best_scores[order], best_ids[order]
-                if len(order) == k:
-                    reach = max(0.0, square + self.longest - 2.0 * float(best_scores[-1])) ** 0.5
+                self._take_best(products.astype(np.int64), rows, asked, query_ids, scores, ids)
+                full = asked[ids[asked, -1] != NO_ID]
+                reach[full] = np.sqrt(np.maximum(0, squares[full] + self.longest - 2.0 * scores[full, -1]))
                 continue
-            away = np.sqrt(np.maximum(0, square + self.longest - 2.0 * scores))
-            for d, radius, child in zip(away, page.radii[near], np.array(page.children, dtype=object)[near], strict=True):
-                if d - radius <= reach + slack:
-                    heapq.heappush(heap, (max(0.0, d - radius), pushed, d, child))
+            away = np.sqrt(np.maximum(0, squares[asked][:, None] + self.longest - 2.0 * products))
+            for column, place in enumerate(near):
+                bound = np.maximum(0, away[:, column] - page.radii[place])
+                open_ = bound <= reach[asked] + slack[asked]
+                if open_.any():
+                    heapq.heappush(heap, (float(bound[open_].mean()), pushed, asked[open_], bound[open_], away[open_, column], page.children[place]))
                     pushed += 1
-        return list(zip(best_scores.tolist(), best_ids.tolist(), strict=True))
-
-
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    width = max((len(v) for v in vectors), default=0)
-    return np.array([np.pad(np.asarray(v, np.int64), (0, width - len(v))) for v in vectors], np.int64).reshape(len(vectors), width)
-
-
-def _plant(frame: pd.DataFrame) -> pd.DataFrame:
-    tree = MTree(frame["id"].to_numpy(), _matrix(frame["vector"]))
-    return pd.DataFrame({"tree_no": frame["tree_no"].iloc[:1], "tree": [pickle.dumps(tree)]})
+        found = ids != NO_ID
+        return np.repeat(query_ids, found.sum(axis=1)), ids[found], scores[found]
+
+    def _take_best(self, products: np.ndarray, rows: np.ndarray, asked: np.ndarray, query_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Put the rows of a page that are among the best of a query into its ``scores`` and ``ids``."""
+        k, found = scores.shape[1], self.ids[rows]
+        last, last_id = scores[asked, -1][:, None], ids[asked, -1][:, None]
+        better = (products > last) | ((products == last) & (found < last_id))
+        better &= found != query_ids[asked][:, None]
+        who, what = np.nonzero(better)
+        changed = np.unique(who)
+        owner = np.concatenate([who, np.repeat(changed, k)])
+        score = np.concatenate([products[who, what], scores[asked[changed]].ravel()])
+        found_id = np.concatenate([found[what], ids[asked[changed]].ravel()])
+        order = np.lexsort([found_id, -score, owner])
+        first = np.searchsorted(owner[order], changed)
+        best = order[first[:, None] + np.arange(k)]
+        scores[asked[changed]], ids[asked[changed]] = score[best], found_id[best]
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors as rows of ``width`` numbers, shorter ones padded with zeros."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(vectors), width), np.int64)
+    out[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return out
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -120,34 +151,35 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     with zeros, null ids or vectors take no part, and rows that repeat an id
     count once, as the least vector. Returns query_id, rank from 1, vec_id,
     score, with ties to the smaller id; fewer rows where fewer vectors exist.
-    Every block of queries meets every tree, so work grows with both.
+    Every query meets every tree, so work grows with both. A task holds one
+    tree and a batch of queries, however many there are.
     """
     once = lambda df: df.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
     vectors = durable(once(vectors))
-    trees = -(-vectors.count() // TREE_ROWS)
-    planted = vectors.withColumn("tree_no", F.pmod(F.xxhash64("id"), F.lit(max(1, trees)))).groupBy("tree_no").applyInPandas(_plant, "tree_no long, tree binary")
-    queries = durable(once(queries))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK_ROWS))
-    asked = (
-        queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block_no"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
-        .withColumn("tree_no", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, trees - 1)).cast("long"))))
-    )
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for payload, asked in zip(frame["tree"], frame["asked"], strict=True):
-                tree, width, found = pickle.loads(payload), 0, []
-                width = tree.vectors.shape[1]
-                for row in asked:
-                    query = np.zeros(width, np.int64)
-                    given = np.asarray(row["vector"], np.int64)[:width]
-                    query[: len(given)] = given
-                    found += [(row["id"], vec_id, score) for score, vec_id in tree.search(row["id"], query, k)]
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    pairs = planted.join(asked, "tree_no").repartition(max(1, trees * blocks), "tree_no", "block_no")
-    found = pairs.select("tree", "asked").mapInPandas(search, "query_id long, vec_id long, score long")
+    rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    trees = max(1, -(-rows * max(1, width) // TREE_NUMBERS), min(LEAST_TREES, -(-rows // SMALL_TREE_ROWS)))
+    planted = vectors.select(F.pmod(F.xxhash64("id"), F.lit(trees)).cast("int").alias("tree_no"), F.lit(False).alias("asks"), "id", "vector")
+    asked = once(queries).select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_no"), F.lit(True).alias("asks"), "id", F.slice("vector", 1, width).alias("vector"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, parts, tree = [np.zeros(0, np.int64)], [np.zeros((0, width), np.int64)], None
+        for batch in batches:
+            asks = batch["asks"].to_numpy(zero_copy_only=False)
+            numbers, given = batch["id"].to_numpy(), _matrix(batch["vector"], width)
+            ids.append(numbers[~asks])
+            parts.append(given[~asks])
+            if not asks.any():
+                continue
+            if tree is None:  # the tree's own rows come first
+                tree = MTree(np.concatenate(ids), np.concatenate(parts))
+            ids, parts = [], []
+            numbers, given = numbers[asks], given[asks]
+            for start in range(0, len(numbers), QUERY_ROWS):
+                found = tree.search(numbers[start : start + QUERY_ROWS], given[start : start + QUERY_ROWS], k)
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in found], ["query_id", "vec_id", "score"])
+
+    dealt = planted.unionByName(asked).repartitionById(trees, "tree_no").sortWithinPartitions("asks")
+    found = dealt.select("asks", "id", "vector").mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

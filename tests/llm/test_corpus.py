@@ -150,6 +150,12 @@ def test_top_k_matches_brute_force(spark):
         assert got[query] == [(i, -s) for s, i in scores[:5]]
 
 
+def test_top_k_sends_no_rows_through_the_driver(spark, capsys):
+    table = spark.createDataFrame([(i, [i % 7, i % 5]) for i in range(100)], "id long, vector array<long>")
+    nearest.search_top_k(table, table.where("id % 50 = 0")).explain()
+    assert "MapInArrow" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_lines_keep_every_text_once(docs, nothing):
     got = {r.doc_id: r for r in lines.drop_repeated_lines(docs).collect()}
     assert 1 in got and 2 not in got and 3 in got and got[5].n_removed == 1
