@@ -4,7 +4,7 @@ Each source's words, laid end to end, are packed into fixed-length blocks.
 Output shards draw how many blocks they take of each source from a
 multinomial distribution; a source's slots run through a pseudorandom
 permutation of its block indexes, once an epoch, and are joined with the
-blocks by index.
+blocks by index. Each shard puts its blocks in random order.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.durable import durable
@@ -64,19 +64,33 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-def _laid_out(sized: DataFrame) -> DataFrame:
+def _laid_out(known: DataFrame, runs: DataFrame) -> DataFrame:
     """Adds ``start``: the words of the same source that stand before the row."""
-    rows = max(1, sized.count())
-    runs = sized.withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(-(-rows // DOCS_IN_RUN))))
-    before = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = runs.groupBy("source", "run").agg(F.sum("size").alias("n")).select(F.col("source").alias("_source"), F.col("run").alias("_run"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    inside = Window.partitionBy("source", "run").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = runs.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    return placed.join(firsts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("run") == F.col("_run"))).withColumn("start", F.col("first") + F.col("inside")).drop("_source", "_run", "run", "first", "inside")
+    before = Window.partitionBy("source_no").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = runs.select("source_no", "run", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    inside = Window.partitionBy("source_no", "run").orderBy("doc_id", "size", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = known.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    return placed.join(firsts, ["source_no", "run"]).withColumn("start", F.col("first") + F.col("inside")).drop("run", "first", "inside")
+
+
+def _packed(placed: DataFrame, block_words: int) -> DataFrame:
+    """(source_no, block, parts): the blocks of each source with the piece of every document in them, in order."""
+    first = lambda block: F.greatest(block * block_words - F.col("start"), F.lit(0))
+
+    def piece(words: Column, block: Column) -> Column:
+        n = F.least(F.col("size"), (block + 1) * block_words - F.col("start")) - first(block)
+        text = F.array_join(F.slice(words, (first(block) + 1).cast("int"), n.cast("int")), " ")
+        place = F.col("start") + first(block) - block * block_words
+        return F.struct(block.alias("block"), F.struct(place.alias("place"), n.alias("words"), "start", "doc_id", "size", text.alias("text")).alias("part"))
+
+    blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
+    # The words go through an array of one, so that they are taken out of the text once and not for each block.
+    pieces = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), 0)), lambda words: F.transform(blocks, lambda block: piece(words, block)))[0]
+    return placed.select("source_no", F.inline(pieces)).groupBy("source_no", "block").agg(F.array_sort(F.collect_list("part")).alias("parts"))
 
 
 def _drawn_slots(spark: SparkSession, plan: pd.DataFrame, block_words: int, seed: int) -> DataFrame:
-    """(source_no, block, words): one row for each block the mix takes, and how many of its words."""
+    """(source_no, block, shard, place, words): one row for each block the mix takes, where it goes and how many of its words."""
     quotas = plan["slots"].to_numpy()
     total = int(quotas.sum())
     shards = -(-total // SHARD_BLOCKS)
@@ -108,14 +122,79 @@ def _drawn_slots(spark: SparkSession, plan: pd.DataFrame, block_words: int, seed
         .withColumn("turn", F.expr("slot % in_epoch"))
     )
     key = F.abs(F.xxhash64("source_no", "epoch", F.lit(seed)) % (1 << 40))
-    # The short last block, if any, ends each epoch.
-    whole = F.arrow_udf(block_at, "long")(F.least("turn", F.greatest(F.col("blocks") - 1, F.lit(0))), F.greatest("blocks", F.lit(1)), key)
-    left = F.col("words") - F.col("epoch") * F.col("size") - F.col("turn") * length
-    return slots.select("source_no", F.when(F.col("turn") < F.col("blocks"), whole).otherwise(F.col("turn")).alias("block"), F.least(left, length).alias("words"))
+    # Whole epochs take every block. One that is cut short takes full blocks first, so that it meets its target to the word.
+    whole = F.col("epoch") < F.expr("words div size")
+    turns = F.when(whole, F.col("in_epoch")).otherwise(F.col("blocks"))
+    permuted_block = F.arrow_udf(block_at, "long")(F.least("turn", F.greatest(turns - 1, F.lit(0))), F.greatest(turns, F.lit(1)), key)
+    left = F.when(whole, length).otherwise(F.least(F.col("words") - F.col("epoch") * F.col("size") - F.col("turn") * length, length))
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("source_no", "slot", F.lit(seed)), "source_no", "slot"))
+    return slots.select("source_no", F.when(F.col("turn") < turns, permuted_block).otherwise(F.col("turn")).alias("block"), "shard", place.cast("long").alias("place"), left.cast("long").alias("words"))
+
+
+def _plan(docs: DataFrame, text: str, source: str, weights: tuple[int, ...], ratio: float, most: float, block_words: int) -> tuple[pd.DataFrame, DataFrame]:
+    """Each source's number, size, target and slots, sources in code-point order and null last; and the words of its runs."""
+    n_runs = max(1, -(-docs.where(F.col(text).rlike(WORD)).count() // DOCS_IN_RUN))
+    runs = durable(docs.groupBy(F.col(source).alias("source"), _run(n_runs)).agg(F.sum(_size(text)).alias("size")))
+    plan = runs.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).toPandas()
+    sizes = plan["size"].to_numpy(np.int64)
+    plan["source_no"] = np.arange(len(plan))
+    plan["target"] = share_targets(sizes.astype(float), np.resize(np.array(weights, float), len(plan)), ratio * sizes.sum(), most)
+    plan["words"] = np.floor(plan["target"] + 0.5).astype(np.int64)
+    epochs = plan["words"] // np.maximum(sizes, 1)
+    plan["slots"] = epochs * -(-sizes // block_words) + -(-(plan["words"] - epochs * sizes) // block_words)
+    plan["runs"] = n_runs
+    return plan, _with_source(runs, plan).select("source_no", "run", "size")
+
+
+def _run(n_runs: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(n_runs)).alias("run")
+
+
+def _with_source(rows: DataFrame, plan: pd.DataFrame) -> DataFrame:
+    """Adds the number, size and target of each row's ``source``."""
+    sources = [(i, None if pd.isna(s) else s, int(n), float(t)) for i, s, n, t in zip(plan["source_no"], plan["source"], plan["size"], plan["target"], strict=True)]
+    names = rows.sparkSession.createDataFrame(sources, "source_no long, name string, source_size long, target double")
+    return rows.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+
+
+def _size(text: str) -> Column:
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _mixed(docs: DataFrame, plan: pd.DataFrame, runs: DataFrame, text: str, source: str, block_words: int, seed: int) -> DataFrame:
+    """(source_no, shard, place, parts): every block once for each time that the mix takes it.
+
+    ``parts`` holds what the mix takes of each document in the block. Blocks
+    never taken come once, without shard and with empty parts.
+    """
+    n_runs = int(plan["runs"].max()) if len(plan) else 1
+    known = _with_source(docs.where(F.col(text).rlike(WORD)).select(_run(n_runs), "doc_id", F.col(text).alias("text"), F.col(source).alias("source"), _size(text).alias("size")), plan)
+    packed = _packed(_laid_out(known.select("source_no", "run", "doc_id", "text", "size"), runs), block_words)
+    mixed = packed.join(_drawn_slots(docs.sparkSession, plan, block_words, seed), ["source_no", "block"], "left")
+
+    def taken(part: Column) -> Column:
+        n = F.coalesce("words", F.lit(0)) - part["place"]
+        cut = F.array_join(F.slice(F.split(part["text"], " "), 1, n.cast("int")), " ")
+        return F.struct("source_no", part["start"].alias("start"), part["doc_id"].alias("doc_id"), part["size"].alias("size"), F.when(n <= 0, "").when(n < part["words"], cut).otherwise(part["text"]).alias("text"))
+
+    return mixed.select("source_no", "shard", "place", F.transform("parts", taken).alias("parts"))
+
+
+def mixed_blocks(docs: DataFrame, text: str = "text", source: str = "source", weights: tuple[int, ...] = SOURCE_WEIGHTS, ratio: float = 1.5, most: float = 2.0, block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
+    """The mix itself: shard, place (from 1 in its shard), source and text of every block.
+
+    A block holds ``block_words`` words with a space between them, fewer only
+    where its source or its target ends. Targets are those of ``mix_sources``.
+    ``docs`` is read more than once and must give the same rows each time.
+    """
+    plan, runs = _plan(docs, text, source, weights, ratio, most, block_words)
+    names = docs.sparkSession.createDataFrame([(i, None if pd.isna(s) else s) for i, s in zip(plan["source_no"], plan["source"], strict=True)], "source_no long, source string")
+    mixed = _mixed(docs, plan, runs, text, source, block_words, seed).where("shard is not null").join(F.broadcast(names), "source_no")
+    return mixed.select("shard", "place", "source", F.array_join(F.array_remove("parts.text", ""), " ").alias("text"))
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", weights: tuple[int, ...] = SOURCE_WEIGHTS, ratio: float = 1.5, most: float = 2.0, block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
-    """How many words a weighted mix takes of each document.
+    """How many words a weighted mix takes of each document, counted in the finished mix.
 
     Sources in code-point order, null last, get ``weights`` in turn and share
     ``ratio`` times all words; none gets more than ``most`` (a whole number of
@@ -123,26 +202,17 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", wei
     source_size, target, taken. A null or blank text has size 0 and gives
     nothing; repeated rows count each. The same input and seed give the same
     mix. One row for each source is held by the Spark driver and each task.
+    ``docs`` is read more than once and must give the same rows each time.
     """
-    sized = durable(docs.select("doc_id", F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    plan = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).toPandas()
-    sizes = plan["size"].to_numpy(np.int64)
-    plan["source_no"] = np.arange(len(plan))
-    plan["target"] = share_targets(sizes.astype(float), np.resize(np.array(weights, float), len(plan)), ratio * sizes.sum(), most)
-    plan["words"] = np.floor(plan["target"] + 0.5).astype(np.int64)
-    epochs = plan["words"] // np.maximum(sizes, 1)
-    plan["slots"] = epochs * -(-sizes // block_words) + -(-(plan["words"] - epochs * sizes) // block_words)
-    spark = docs.sparkSession
-    names = spark.createDataFrame([(i, None if pd.isna(s) else s, int(n), float(t)) for i, s, n, t in zip(plan["source_no"], plan["source"], sizes, plan["target"], strict=True)], "source_no long, name string, source_size long, target double")
-    known = sized.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    columns = ["doc_id", "size", "source_size", "target"]
-    placed = _laid_out(known.where("size > 0"))
-    pieces = placed.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
-    slots = _drawn_slots(spark, plan, block_words, seed)
-    first = F.col("block") * block_words
-    taken = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), first + F.coalesce("words", F.lit(0))) - F.greatest(F.col("start"), first))
-    mixed = pieces.join(slots, ["source_no", "block"], "left").groupBy("source_no", "start", *columns).agg(F.sum(taken).alias("taken"))
-    return mixed.select(*columns, "taken").unionByName(known.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken")))
+    plan, runs = _plan(docs, text, source, weights, ratio, most, block_words)
+    parts = _mixed(docs, plan, runs, text, source, block_words, seed).select(F.inline("parts"))
+    # One space stands between the words of a part.
+    words = F.when(F.col("text") == "", 0).otherwise(F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1)
+    counted = parts.groupBy("source_no", "start", "doc_id", "size").agg(F.sum(words.cast("long")).alias("taken"))
+    targets = docs.sparkSession.createDataFrame(plan[["source_no", "size", "target"]], "source_no long, source_size long, target double")
+    columns = ["doc_id", "size", "source_size", "target", "taken"]
+    blank = docs.where(~F.coalesce(F.col(text), F.lit("")).rlike(WORD)).select("doc_id", F.col(source).alias("source"), F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("taken"))
+    return counted.join(F.broadcast(targets), "source_no").select(*columns).unionByName(_with_source(blank, plan).select(*columns))
 
 
 def run_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

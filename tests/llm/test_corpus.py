@@ -138,6 +138,21 @@ def test_mix_meets_targets(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_holds_the_words_of_its_blocks(spark):
+    sizes = {("a", 1): 23, ("a", 2): 5, ("b", 3): 40, ("b", 4): 1, (None, 5): 9}
+    rows = [(doc, source, " \n".join(f"{doc}.{i}" for i in range(n))) for (source, doc), n in sizes.items()] + [(6, "a", " "), (7, "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    blocks = mixing.mixed_blocks(docs, block_words=8).collect()
+    held = [(b.source, word) for b in blocks for word in b.text.split(" ")]
+    assert all(1 <= len(b.text.split(" ")) <= 8 for b in blocks)
+    assert len({(b.shard, b.place) for b in blocks}) == len(blocks)
+    assert {source for source, _ in held} == {"a", "b", None}
+    assert all((source, int(word.split(".")[0])) in sizes for source, word in held)
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(docs, block_words=8).collect()}
+    assert taken == {doc: sum(word.startswith(f"{doc}.") for _, word in held) for doc in range(1, 8)}
+    assert all(held.count(one) <= 2 for one in held)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, [rng.randint(-9, 9) for _ in range(4)]) for i in range(700)] + [(700 + i, [3, 3, 3, 3]) for i in range(400)] + [(5000, None)]
