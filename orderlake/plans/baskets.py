@@ -96,8 +96,9 @@ ASSOCIATION_RULES_SQL = (
 
 
 def product_affinity_components(pairs: DataFrame) -> DataFrame:
-    """Connected clusters of products linked by frequent co-purchase."""
-    comp = connected_components(pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")), "a", "b", pinned)
+    """Connected clusters of products linked by frequent co-purchase; ``pairs`` is computed once."""
+    links = pinned(pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")))
+    comp = connected_components(links, "a", "b", pinned)
     sizes = comp.groupBy(F.col("component").alias("__c")).agg(F.count(F.lit(1)).alias("component_size"))
     out = comp.join(sizes, comp["component"] == sizes["__c"])
     return out.select(F.col("node").alias("ProductID"), F.col("component").alias("component_id"), "component_size")

@@ -126,6 +126,20 @@ def test_basket_pairs_match_brute_force(spark, data_dir):
     assert got == want
 
 
+def test_product_clusters_compute_their_pairs_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "product_a long, product_b long").mapInPandas(counted, "product_a long, product_b long")
+    got = {tuple(r) for r in baskets.product_affinity_components(pairs).collect()}
+    assert got == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (7, 7, 2), (8, 7, 2)}
+    assert seen.value == 3
+
+
 def test_store_products_plan_limits_before_shuffle(spark, data_dir):
     m = SalesModel.from_dir(spark, os.path.join(data_dir, "sf0.001"))
     plan = m.store_products._jdf.queryExecution().executedPlan().toString()
