@@ -145,3 +145,13 @@ def test_store_products_plan_limits_before_shuffle(spark, data_dir):
     plan = m.store_products._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_streamed_rows_keep_their_types(spark, golden):
+    from orderlake.streaming import jobs
+
+    paths = {ds: jobs.feed_location(golden, ds) for ds in ("sales_order_header", "sales_order_detail")}
+    stream = jobs._tagged(spark, paths)
+    for ds, path in paths.items():
+        assert jobs._rows(stream, ds).dtypes == spark.read.parquet(path).dtypes
+        assert dict(stream.dtypes)[ds].startswith("struct<")
