@@ -155,3 +155,13 @@ def test_streamed_rows_keep_their_types(spark, golden):
     for ds, path in paths.items():
         assert jobs._rows(stream, ds).dtypes == spark.read.parquet(path).dtypes
         assert dict(stream.dtypes)[ds].startswith("struct<")
+
+
+def test_basket_pairs_get_more_tasks_with_more_rows(spark, monkeypatch):
+    from orderlake.operators import baskets as operators
+
+    monkeypatch.setattr(operators, "ROWS_PER_TASK", 10)
+    items = spark.range(200).select((F.col("id") / 2).cast("long").alias("basket"), (F.col("id") % 2).alias("item"))
+    pairs = operators.frequent_pairs(items, 3)
+    assert pairs.select(F.expr("1")).where("n_orders > 0").count() == 1 and tuple(pairs.first()) == (0, 1, 100)
+    assert ", 21), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().toString()
