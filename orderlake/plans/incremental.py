@@ -124,16 +124,19 @@ def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, unt
     def new_rows(df: DataFrame) -> DataFrame:
         return df.join(files, F.col(S.FILE_ID) == F.col("__file"), "left_semi")
 
-    h_new = pinned(typed_header(new_rows(feeds.header), LANDING))
-    d_new = pinned(typed_detail(new_rows(feeds.detail), LANDING))
-    p_new = pinned(new_rows(feeds.products))
-    touched = h_new.select("SalesOrderID").unionByName(d_new.select("SalesOrderID"))
-    headers, lines = KeyedTable(target, HEADERS, "SalesOrderID"), KeyedTable(target, LINES, "SalesOrderDetailID")
-    before = lines.read()
-    if before is not None:
-        moved = before.join(d_new.select(F.col("SalesOrderDetailID").alias("__d")), F.col("SalesOrderDetailID") == F.col("__d"), "left_semi")
-        touched = touched.unionByName(moved.select("SalesOrderID"))
-    touched = pinned(touched.where(F.col("SalesOrderID").isNotNull()).distinct())
+    # Read again for each use, with only the columns that it needs: that moves less than a copy of all rows.
+    h_new = typed_header(new_rows(feeds.header), LANDING)
+    d_new = typed_detail(new_rows(feeds.detail), LANDING)
+    p_new = new_rows(feeds.products)
+    headers, lines, published = KeyedTable(target, HEADERS, "SalesOrderID"), KeyedTable(target, LINES, "SalesOrderDetailID"), published_lines(target)
+    first = not published.exists()
+    if not first:
+        touched = h_new.select("SalesOrderID").unionByName(d_new.select("SalesOrderID"))
+        before = lines.read()
+        if before is not None:
+            moved = before.join(d_new.select(F.col("SalesOrderDetailID").alias("__d")), F.col("SalesOrderDetailID") == F.col("__d"), "left_semi")
+            touched = touched.unionByName(moved.select("SalesOrderID"))
+        touched = pinned(touched.where(F.col("SalesOrderID").isNotNull()).distinct())
     new_ids = d_new.select("SalesOrderDetailID").where(F.col("SalesOrderDetailID").isNotNull()).distinct()
     products = p_new.select("ProductID").distinct()
 
@@ -146,7 +149,10 @@ def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, unt
 
     pp = publish_product(store_products(target.read(PRODUCT_ROWS).drop(*LANDING)))
     now = lines.read()
-    if now is not None and headers.exists():
+    if now is not None and headers.exists() and first:
+        # With nothing published yet, every current line is due.
+        published.update(now.select("SalesOrderDetailID"), lambda _: current.sales_lines(now, headers.read(), pp))
+    elif now is not None and headers.exists():
         affected = pinned(
             now.join(touched.withColumnRenamed("SalesOrderID", "__o"), F.col("SalesOrderID") == F.col("__o"), "left_semi")
             .unionByName(now.join(products.withColumnRenamed("ProductID", "__p"), F.col("ProductID") == F.col("__p"), "left_semi"))
@@ -155,7 +161,7 @@ def publish_increment(spark: SparkSession, feeds: Feeds, target: TableStore, unt
         )
         fresh = current.sales_lines(affected, headers.read(), pp)
         ids = affected.select("SalesOrderDetailID").unionByName(new_ids).distinct()
-        published_lines(target).update(ids, lambda old: fresh if old is None else fresh.unionByName(old.join(ids, "SalesOrderDetailID", "left_anti")))
+        published.update(ids, lambda old: fresh if old is None else fresh.unionByName(old.join(ids, "SalesOrderDetailID", "left_anti")))
     target.append(TAKEN, files.select(F.col("__file").alias("file_id"), F.current_timestamp().alias("taken_at")))
     return True
 

@@ -165,3 +165,13 @@ def test_basket_pairs_get_more_tasks_with_more_rows(spark, monkeypatch):
     pairs = operators.frequent_pairs(items, 3)
     assert pairs.select(F.expr("1")).where("n_orders > 0").count() == 1 and tuple(pairs.first()) == (0, 1, 100)
     assert ", 21), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().toString()
+
+
+def test_incremental_publish_copies_no_whole_rows(spark, scratch, golden, monkeypatch):
+    copied = []
+    pinned = incremental.pinned
+    monkeypatch.setattr(incremental, "pinned", lambda df: copied.append(df.columns) or pinned(df))
+    target = TableStore(spark, root=f"{scratch}/inc", namespace=f"i_{uuid.uuid4().hex[:6]}")
+    assert incremental.publish_increment(spark, read_feeds(spark, golden), target)
+    assert copied == [["__file", "landed_at"]]
+    assert rows_of_spark(incremental.published_lines(target).read()) == rows_of_spark(SalesModel.from_dir(spark, golden).sales_lines_current)
