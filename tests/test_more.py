@@ -175,3 +175,24 @@ def test_incremental_publish_copies_no_whole_rows(spark, scratch, golden, monkey
     assert incremental.publish_increment(spark, read_feeds(spark, golden), target)
     assert copied == [["__file", "landed_at"]]
     assert rows_of_spark(incremental.published_lines(target).read()) == rows_of_spark(SalesModel.from_dir(spark, golden).sales_lines_current)
+
+
+def test_segments_read_the_lines_once(spark):
+    from orderlake.plans.models import customer_segments
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(order):
+        seen.add(1)
+        return order
+
+    lines = spark.range(300).select(
+        F.udf(counted, "long").asNondeterministic()("id").alias("SalesOrderID"),
+        F.when(F.col("id") > 0, F.col("id") % 40).alias("CustomerID"),
+        F.expr("date_add(DATE'2021-01-01', CAST(IF(id = 0, 999, id) AS INT))").alias("OrderDate"),
+        F.col("id").cast("decimal(18,4)").alias("TotalLineExtendedPrice"),
+    )
+    got = {r.CustomerID: r.recency_days for r in customer_segments(lines).collect()}
+    assert seen.value == 300
+    # The latest order counts for the recency of all, though its customer is unknown.
+    assert len(got) == 40 and got[19] == 999 - 299
