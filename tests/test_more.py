@@ -196,3 +196,44 @@ def test_segments_read_the_lines_once(spark):
     assert seen.value == 300
     # The latest order counts for the recency of all, though its customer is unknown.
     assert len(got) == 40 and got[19] == 999 - 299
+
+
+def test_top_scores_equal_scoring_every_pair(spark):
+    import numpy as np
+
+    from orderlake.operators.top_scores import top_scores
+
+    random = np.random.default_rng(3)
+    queries, candidates = random.integers(-9, 10, (120, 4)), random.integers(-9, 10, (400, 4)) * random.integers(0, 4, (400, 1))
+    queries[0] = 0
+    frame = lambda vectors: spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "id int, features array<float>")
+    every = queries @ candidates.T
+    for settings in ({"longest_rows": 7, "box_rows": 8, "part_rows": 90}, {}):
+        got = {}
+        for r in top_scores(frame(queries), frame(candidates), 5, **settings).orderBy("query", "rank").collect():
+            assert r["score"] == every[r["query"], r["candidate"]]
+            got.setdefault(r["query"], []).append((r["rank"], r["candidate"], r["score"]))
+        assert len(got) == 120
+        for query, found in got.items():
+            assert [f[0] for f in found] == [1, 2, 3, 4, 5] and len({f[1] for f in found}) == 5
+            assert [f[2] for f in found] == sorted(every[query], reverse=True)[:5]
+    assert top_scores(frame(queries), frame(candidates[:3]), 5).count() == 360
+
+
+def test_recommendations_read_the_lines_once_and_pair_no_blocks(spark):
+    from orderlake.plans.models import product_recommendations
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(order):
+        seen.add(1)
+        return order
+
+    lines = spark.range(600).select(
+        F.udf(counted, "long").asNondeterministic()("id").alias("SalesOrderID"), (F.col("id") % 40).alias("CustomerID"), (F.col("id") % 27 + 700).alias("ProductID")
+    )
+    found = product_recommendations(lines, n=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert found.count() == 160 and found.select("CustomerID", "rank").distinct().count() == 160
+    assert seen.value == 600
